@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -18,13 +19,15 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
-    if hasattr(v, "tolist"):
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
@@ -48,7 +51,9 @@ def assert_same(spark_df, expected: pd.DataFrame, rel=1e-6):
     assert len(g) == len(e), f"row counts differ: {len(g)} vs {len(e)}"
     for a, b in zip(g, e):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
+            numeric = (isinstance(x, (int, float)) and isinstance(y, (int, float))
+                       and not isinstance(x, bool) and not isinstance(y, bool))
+            if numeric:
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
             else:
                 assert str(x) == str(y), (a, b)
