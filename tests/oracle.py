@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v
