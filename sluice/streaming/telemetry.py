@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 from sluice.functions.epoch import instant_date
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
-from sluice.sources.tables import read_table, table_path
+from sluice.sources.streams import table_stream
+from sluice.sources.tables import read_table
 
 PARTIAL_KEY = ("device_id", "local_date", "local_hour")
 
@@ -192,18 +193,6 @@ def incremental_hourly_rollup_query(spark: SparkSession, root: str) -> DataFrame
     return incremental_hourly_rollup_job(spark, root)
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str, schema=None,
-                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """A table's Parquet files read as a stream (files matching ``glob``,
-    default ``<table>.parquet``), with a fixed schema."""
-    if schema is None:
-        schema = spark.read.parquet(table_path(source_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
 def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None,
                          glob: str | None = None) -> AirState:
