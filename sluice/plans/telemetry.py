@@ -65,18 +65,19 @@ def quarantine(feed: DataFrame) -> DataFrame:
                 "msg_value", "error_message")
 
 
-def readings(feed: DataFrame, distinct: bool = True) -> DataFrame:
+def readings(feed: DataFrame, distinct: bool = True, carry=()) -> DataFrame:
     """One row per device reading of the well-formed messages.
 
     Position 0 is the epoch (fraction dropped), then particles, temperature
     and humidity; missing positions are NULL. With ``distinct`` repeated
-    readings and replayed messages collapse to one row.
+    readings and replayed messages collapse to one row. Columns named in
+    ``carry`` are kept from the message row (not with ``distinct``).
     """
     msgs = parse_messages(feed).where(F.col("well_formed"))
-    devices = msgs.select(F.explode("msg.devices").alias("d"))
-    rows = devices.select(F.col("d.deviceId").alias("device_token"), F.explode("d.data").alias("r")) \
+    devices = msgs.select(*carry, F.explode("msg.devices").alias("d"))
+    rows = devices.select(*carry, F.col("d.deviceId").alias("device_token"), F.explode("d.data").alias("r")) \
         .where(F.col("r").isNotNull()) \
-        .select("device_token",
+        .select(*carry, "device_token",
                 whole_seconds(F.get(F.col("r"), 0)).alias("unix_ts"),
                 F.get(F.col("r"), 1).alias("particles"),
                 F.get(F.col("r"), 2).alias("temperature"),
@@ -86,11 +87,11 @@ def readings(feed: DataFrame, distinct: bool = True) -> DataFrame:
 
 # --------------------------------------------------------------- enrichment
 
-def enrich(readings_df: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich(readings_df: DataFrame, registry: DataFrame, carry=()) -> DataFrame:
     """Inner join on token; add UTC hour, date and year text."""
     reg = registry.select("device_token", "device_id", "account_id", "gmt_offset", "dst_offset", "active_flag")
     return readings_df.join(reg, "device_token", "inner").select(
-        "device_token", "device_id", "account_id", "active_flag", "unix_ts", *MEASURES,
+        *carry, "device_token", "device_id", "account_id", "active_flag", "unix_ts", *MEASURES,
         utc_hour_key("unix_ts").alias("utc_hour"),
         utc_date_text("unix_ts").alias("utc_date"),
         utc_year_text("unix_ts").alias("utc_year"),
@@ -104,7 +105,7 @@ def route(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return active, inactive
 
 
-def localize(active: DataFrame, calendar: DataFrame) -> DataFrame:
+def localize(active: DataFrame, calendar: DataFrame, carry=()) -> DataFrame:
     """Local time of each active reading from the device's offsets.
 
     The daylight offset replaces the standard one when the epoch lies within
@@ -117,7 +118,7 @@ def localize(active: DataFrame, calendar: DataFrame) -> DataFrame:
     offset = F.when(in_dst, F.col("dst_offset")).otherwise(F.col("gmt_offset"))
     local_epoch = (F.col("unix_ts") + offset * F.lit(3600.0)).try_cast("bigint")
     return joined.select(
-        "device_id", "account_id", "device_token", "unix_ts", *MEASURES,
+        *carry, "device_id", "account_id", "device_token", "unix_ts", *MEASURES,
         local_epoch.alias("local_epoch")) \
         .select("*",
                 F.timestamp_seconds("local_epoch").alias("local_ts"),

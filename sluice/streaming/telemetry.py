@@ -170,22 +170,57 @@ def latest_table(spark: SparkSession, state: AirState) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def incremental_hourly_rollup_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Feed the messages day by day (UTC day of ingest) through the merge.
+def day_batch(ts_col: str = "ingest_ts"):
+    """Batch number of a message: its UTC ingest day as days since 1970-01-01."""
+    return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400)).cast("bigint")
 
-    Each day's scan pushes an ingest-time range filter into the Parquet reader.
-    The list of days is the only thing brought to the driver.
+
+def backfill_air_batches(spark: SparkSession, state: AirState, feed: DataFrame, batch_col,
+                         registry: DataFrame, calendar: DataFrame) -> None:
+    """Write the state that merging the batches one after another would
+    leave, in one pass: each distinct reading belongs to the first batch it
+    appears in, and each batch's partials cover exactly its new readings.
+
+    The result equals running ``merge_air_batch`` batch by batch (tested), and
+    later batches can continue incrementally from it.
+    """
+    rows = tm.readings(feed.withColumn("batch_id", batch_col), distinct=False, carry=("batch_id",))
+    first = rows.groupBy(*tm.READING_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
+    (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(state.path("readings")))
+    stored = spark.read.parquet(state.path("readings"))
+    enriched = tm.enrich(stored.select("batch_id", *tm.READING_COLUMNS), registry, carry=("batch_id",))
+    local = tm.localize(enriched.where(F.col("active_flag") == 1), calendar, carry=("batch_id",))
+    partials = local.where(F.col("local_date").isNotNull()).groupBy("batch_id", *PARTIAL_KEY).agg(
+        F.coalesce(F.sum("particles"), F.lit(0.0)).alias("total_particles"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count("particles").alias("n_valued"))
+    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(state.path("partials")))
+
+
+def incremental_hourly_rollup_job(spark: SparkSession, root: str, state_dir: str | None = None,
+                                  one_by_one: bool = False) -> DataFrame:
+    """Batches are the UTC days of ingest, in day order.
+
+    By default all day batches are merged in one pass (``backfill_air_batches``);
+    with ``one_by_one`` each day is merged separately through ``merge_air_batch``,
+    each scan pushing an ingest-time range filter into the Parquet reader. Both
+    leave the same state.
     """
     state = AirState(state_dir or new_run_dir(spark, "air_rollup"))
     feed = read_table(spark, root, "air_feed")
     registry = read_table(spark, root, "air_devices")
     calendar = read_table(spark, root, "dst_calendar")
-    days = [r[0] for r in feed.select(instant_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    for batch_id, day in enumerate(days):
-        start = (day - datetime.date(1970, 1, 1)).days * 86400
+    if not one_by_one:
+        backfill_air_batches(spark, state, feed, day_batch(), registry, calendar)
+        return hourly_table(spark, state)
+    days = [r[0] for r in feed.select(day_batch().alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        start = int(day) * 86400
         batch = feed.where((F.col("ingest_ts") >= F.timestamp_seconds(F.lit(start)))
                            & (F.col("ingest_ts") < F.timestamp_seconds(F.lit(start + 86400))))
-        merge_air_batch(spark, state, batch, batch_id, registry, calendar, all_sinks=False)
+        merge_air_batch(spark, state, batch, int(day), registry, calendar, all_sinks=False)
     return hourly_table(spark, state)
 
 

@@ -18,6 +18,17 @@ def test_day_batches_equal_full_recompute(spark, sf0001):
     assert_same(got, _full_hourly(spark, sf0001).toPandas())
 
 
+def test_backfill_state_equals_one_by_one(spark, sf0001):
+    a, b = tempfile.mkdtemp(prefix="bf-"), tempfile.mkdtemp(prefix="seq-")
+    fast = st.incremental_hourly_rollup_job(spark, sf0001, state_dir=a)
+    slow = st.incremental_hourly_rollup_job(spark, sf0001, state_dir=b, one_by_one=True)
+    assert_same(fast, slow.toPandas())
+    cols = ["batch_id", "device_id", "local_date", "local_hour", "total_particles", "n_records", "n_valued"]
+    pa = spark.read.parquet(a + "/partials").select(*cols)
+    pb = spark.read.parquet(b + "/partials").select(*cols)
+    assert_same(pa, pb.toPandas())
+
+
 def test_rerun_batch_changes_nothing(spark, sf0001):
     state = st.AirState(tempfile.mkdtemp(prefix="air-state-"))
     feed = spark.read.parquet(f"{sf0001}/air_feed.parquet")
