@@ -61,3 +61,13 @@ def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -
     if last is None:
         return None
     return snaps.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back, so a
+    result used by several branches of a plan is computed once and its
+    lineage is cut (it survives the loss of the executors that made it)."""
+    from sluice.session import new_run_dir
+    out = path or new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

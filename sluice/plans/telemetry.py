@@ -28,6 +28,7 @@ from sluice.functions.epoch import (instant_date, utc_date_text, utc_hour_key, u
                                     utc_year_text, whole_seconds)
 from sluice.functions.messages import malformed_reason, parse_payload, well_formed_object
 from sluice.functions.text import double_text
+from sluice.operators.state import materialize
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
@@ -231,7 +232,8 @@ def localize_readings_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_reading_query(spark: SparkSession, root: str) -> DataFrame:
-    return latest_reading(localised(spark, root))
+    # The localised readings feed both sides of the semi join; write them once.
+    return latest_reading(materialize(spark, localised(spark, root), "localised"))
 
 
 def hourly_totals_query(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +250,7 @@ def monthly_rollup_query(spark: SparkSession, root: str) -> DataFrame:
 
 def inactive_readings_query(spark: SparkSession, root: str) -> DataFrame:
     feed, registry, calendar = _inputs(spark, root)
-    enriched = enrich(readings(feed), registry)
+    enriched = materialize(spark, enrich(readings(feed), registry), "enriched")
     active, _ = route(enriched)
     return inactive_readings(enriched, localize(active, calendar))
 
