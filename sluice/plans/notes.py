@@ -57,7 +57,7 @@ def upper_pairs(notes: DataFrame, text_col: str = "note_text") -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def _notes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "note_texts")
+    return read_table(spark, root, "note_texts", parallel=True)
 
 
 def split_notes_query(spark: SparkSession, root: str) -> DataFrame:

@@ -138,7 +138,7 @@ def top_customers(good: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
-    return parse_sales_lines(read_table(spark, root, "txn_feed"))
+    return parse_sales_lines(read_table(spark, root, "txn_feed", parallel=True))
 
 
 def customer_discount_job(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -198,7 +198,7 @@ def unpivot_readings(readings_df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def _inputs(spark: SparkSession, root: str):
-    return (read_table(spark, root, "air_feed"), read_table(spark, root, "air_devices"),
+    return (read_table(spark, root, "air_feed", parallel=True), read_table(spark, root, "air_devices"),
             read_table(spark, root, "dst_calendar"))
 
 
@@ -209,7 +209,7 @@ def localised(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_devices_query(spark: SparkSession, root: str) -> DataFrame:
-    return readings(read_table(spark, root, "air_feed"))
+    return readings(read_table(spark, root, "air_feed", parallel=True))
 
 
 def enrich_and_route_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -256,15 +256,15 @@ def inactive_readings_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_archive_query(spark: SparkSession, root: str) -> DataFrame:
-    return raw_archive(readings(read_table(spark, root, "air_feed")))
+    return raw_archive(readings(read_table(spark, root, "air_feed", parallel=True)))
 
 
 def air_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(read_table(spark, root, "air_feed"))
+    return quarantine(read_table(spark, root, "air_feed", parallel=True))
 
 
 def reading_unpivot_query(spark: SparkSession, root: str) -> DataFrame:
-    return unpivot_readings(readings(read_table(spark, root, "air_feed")))
+    return unpivot_readings(readings(read_table(spark, root, "air_feed", parallel=True)))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -209,7 +209,7 @@ def incremental_hourly_rollup_job(spark: SparkSession, root: str, state_dir: str
     leave the same state.
     """
     state = AirState(state_dir or new_run_dir(spark, "air_rollup"))
-    feed = read_table(spark, root, "air_feed")
+    feed = read_table(spark, root, "air_feed", parallel=True)
     registry = read_table(spark, root, "air_devices")
     calendar = read_table(spark, root, "dst_calendar")
     if not one_by_one:
