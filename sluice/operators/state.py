@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", extra_partitions=()) -> None:
@@ -54,7 +55,10 @@ def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -
     """The newest ``batch_id`` snapshot of a snapshot table (optionally before a batch)."""
     if not path_exists(spark, path):
         return None
-    snaps = spark.read.parquet(path)
+    try:
+        snaps = spark.read.parquet(path)
+    except AnalysisException:  # an existing but still empty folder
+        return None
     if before is not None:
         snaps = snaps.where(F.col("batch_id") < before)
     last = snaps.agg(F.max("batch_id")).first()[0]
@@ -71,3 +75,20 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
     out = path or new_run_dir(spark, name)
     df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def upsert_keep_ties(current: DataFrame | None, updates: DataFrame, keys, order_col: str) -> DataFrame:
+    """Keyed upsert that keeps every row at the greatest ``order_col`` of its
+    key (ties kept), over the stored rows and the updates. The per-key maximum
+    is a grouped aggregate joined back on (key, value), so a hot key is never
+    sorted in one task."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rows = updates if current is None else current.unionByName(updates)
+    newest = rows.groupBy(*keys).agg(F.max(order_col).alias(order_col))
+    return rows.join(newest, [*keys, order_col], "left_semi").select(*updates.columns).distinct()
+
+
+def publish_snapshot(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Write ``rows`` as snapshot ``batch_id`` of a snapshot table and return it."""
+    write_batch(rows, path, batch_id)
+    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")

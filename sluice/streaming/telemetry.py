@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date
+from sluice.operators.state import latest_snapshot, upsert_keep_ties
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -127,17 +128,9 @@ def _upsert_latest(spark: SparkSession, state: AirState, batch_latest: DataFrame
     """Newest readings per (device, account): previous snapshot plus this batch,
     keeping every reading at the greatest epoch. Written as this batch's
     snapshot, so a re-run replaces it."""
-    path = state.path("latest")
-    previous = _earlier(spark, path, batch_id)
-    combined = batch_latest
-    if previous is not None:
-        last = previous.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            combined = previous.where(F.col("batch_id") == last).drop("batch_id").unionByName(batch_latest)
-    newest = combined.groupBy("device_id", "account_id").agg(F.max("unix_ts").alias("unix_ts"))
-    kept = combined.join(newest, ["device_id", "account_id", "unix_ts"], "left_semi") \
-        .select(*batch_latest.columns).distinct()
-    _write_batch(kept, path, batch_id)
+    previous = latest_snapshot(spark, state.path("latest"), before=batch_id)
+    kept = upsert_keep_ties(previous, batch_latest, ["device_id", "account_id"], "unix_ts")
+    _write_batch(kept, state.path("latest"), batch_id)
 
 
 def offset_ranges(batch: DataFrame) -> DataFrame:
