@@ -306,3 +306,39 @@ SELECT claim_id, claim_seq, claim_status, received_at, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY rank DESC, received_at DESC NULLS LAST,
                                claim_seq DESC NULLS LAST, claim_status DESC NULLS LAST) AS rn
   FROM ctx) WHERE rn = 1"""
+
+CLAIM_NORMALISATION_SQL = "WITH " + _CTX.replace("FROM claims)", "FROM (SELECT DISTINCT * FROM claims))") + """
+SELECT claim_id, claim_seq, claim_status, received_at, rank,
+  list_filter(c_arr, lambda e: e.contextCode = 'CAMMCLNT')[-1].componentiD1 AS client_code,
+  r.identifierComponentId1 AS related_claim_id, r.relatedClaimReasonCode AS related_reason,
+  CASE WHEN g IS NULL THEN '0' ELSE g.component1 END AS carrier_id,
+  CASE WHEN g IS NULL THEN '0' ELSE g.component2 END AS account_id,
+  CASE WHEN g IS NULL THEN '0' ELSE g.component3 END AS group_id,
+  CASE WHEN g IS NULL THEN '0' ELSE g.component4 END AS member_id,
+  em.component1 AS enterprise_member_id, ep.component1 AS enterprise_person_id,
+  list_filter(p_arr, lambda e: e.planCategoryCode = 'MBR')[-1].pharmacyBenefitPlanCode AS member_plan,
+  list_filter(p_arr, lambda e: e.planCategoryCode = 'GRP')[-1].pharmacyBenefitPlanCode AS group_plan,
+  list_filter(p_arr, lambda e: e.planCategoryCode = 'FINAL')[-1].pharmacyBenefitPlanCode AS final_plan,
+  CASE WHEN prov_ctx_code = 'NCPDP' THEN pharmacy_id ELSE '0' END AS pharmacy_id,
+  CASE WHEN upper(prod_code) = 'NDC' THEN product_id ELSE '0' END AS ndc
+FROM (SELECT *, list_filter(r_arr, lambda e: e.relatedClaimReasonCode IN ('SYNCH', 'HIM', 'SVC'))[-1] AS r,
+                list_filter(m_arr, lambda e: upper(e.contextCode) = 'CAGM')[-1] AS g,
+                list_filter(m_arr, lambda e: upper(e.contextCode) = 'ENT_MBR')[-1] AS em,
+                list_filter(m_arr, lambda e: upper(e.contextCode) = 'ENT_PRSN')[-1] AS ep FROM ctx)"""
+
+RELATED_CLAIM_LOOKUP_SQL = "WITH " + _CTX + """,
+best AS (
+  SELECT claim_id, claim_status, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY rank DESC, received_at DESC NULLS LAST,
+                                 claim_seq DESC NULLS LAST, claim_status DESC NULLS LAST) AS rn FROM ctx)
+  WHERE rn = 1
+),
+rel AS (
+  SELECT claim_id, claim_seq, received_at, r.identifierComponentId1 AS related_claim_id,
+         r.relatedClaimReasonCode AS related_reason
+  FROM (SELECT *, list_filter(r_arr, lambda e: e.relatedClaimReasonCode IN ('SYNCH', 'HIM', 'SVC'))[-1] AS r
+        FROM ctx)
+)
+SELECT rel.claim_id, rel.claim_seq, rel.related_claim_id, rel.related_reason, b.claim_status AS related_status,
+       CAST(abs(date_diff('day', CAST(rel.received_at AS DATE), CAST(b.received_at AS DATE))) AS INTEGER) AS gap_days
+FROM rel JOIN best b ON TRY_CAST(rel.related_claim_id AS BIGINT) = b.claim_id"""

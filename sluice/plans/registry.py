@@ -96,3 +96,19 @@ def wide_column_read_query(spark: SparkSession, root: str) -> DataFrame:
 
 def account_device_map_query(spark: SparkSession, root: str) -> DataFrame:
     return account_device_map(read_table(spark, root, "air_devices"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+WIDE_COLUMN_CELLS_SQL = """
+SELECT row_key, family, qualifier, value FROM (
+  SELECT CAST(device_id AS VARCHAR) AS row_key, 'd' AS family, 'account_id' AS qualifier,
+         CAST(account_id AS VARCHAR) AS value FROM air_devices
+  UNION ALL SELECT CAST(device_id AS VARCHAR), 'd', 'device_token', device_token FROM air_devices
+  UNION ALL SELECT CAST(device_id AS VARCHAR), 'd', 'gmt_offset', CAST(gmt_offset AS VARCHAR) FROM air_devices
+  UNION ALL SELECT CAST(device_id AS VARCHAR), 'd', 'dst_offset', CAST(dst_offset AS VARCHAR) FROM air_devices
+  UNION ALL SELECT CAST(device_id AS VARCHAR), 'd', 'active_flag', CAST(active_flag AS VARCHAR) FROM air_devices)
+WHERE value IS NOT NULL"""
+
+WIDE_COLUMN_READ_SQL = """
+SELECT device_id, account_id, device_token, gmt_offset, dst_offset, active_flag FROM air_devices"""

@@ -361,3 +361,17 @@ SELECT device_token, unix_ts, measure, value FROM (
   SELECT device_token, unix_ts, 'particles' AS measure, particles AS value FROM readings
   UNION ALL SELECT device_token, unix_ts, 'temperature', temperature FROM readings
   UNION ALL SELECT device_token, unix_ts, 'humidity', humidity FROM readings) WHERE value IS NOT NULL"""
+
+HOURLY_AVERAGES_SQL = "WITH " + _READINGS_SQL + """
+SELECT device_id || '_' || local_date || '_' || local_hour AS device_key, device_id, local_date, local_hour,
+       sum(total_particles) / sum(n_records) AS avg_particles, sum(n_records) AS n_records
+FROM hourly GROUP BY device_id, local_date, local_hour"""
+
+RAW_ARCHIVE_SQL = "WITH " + _READINGS_SQL + """
+SELECT device_token || '_' || CAST(unix_ts AS VARCHAR) AS device_key, device_token,
+       CAST(unix_ts AS VARCHAR) AS unix_ts,
+       coalesce(CAST(particles AS VARCHAR), '0.0') AS particles,
+       coalesce(CAST(temperature AS VARCHAR), '0.0') AS temperature,
+       coalesce(CAST(humidity AS VARCHAR), '0.0') AS humidity,
+       CASE WHEN unix_ts <= 253402300799 THEN strftime(to_timestamp(unix_ts), '%Y') END AS utc_year
+FROM readings"""
