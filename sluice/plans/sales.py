@@ -143,25 +143,21 @@ def read_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_discount_job(spark: SparkSession, root: str, out_dir: str | None = None,
                           threshold: float = 500.0, pct: float = 10.0) -> dict:
-    """Parse, quarantine, count and discount in one pass over the raw lines.
+    """Parse, count, discount and quarantine without rewriting the input.
 
-    The parsed lines are written once, partitioned by validity, with the good
-    and malformed counts observed during that write; the quarantine and the
-    per-customer result then read only their own partition.
+    The per-customer result is aggregated straight from the parsed lines, and
+    the good and malformed counts are observed on that same pass (before the
+    validity filter, so every line is counted once). The quarantine is a
+    second, filtered pass that writes only the malformed lines.
     """
     out = out_dir or new_run_dir(spark, "customer_discount")
     obs = Observation("sales_line_counts")
-    parsed = read_sales(spark, root).withColumn(
-        "status", F.when(F.col("error").isNull(), F.lit("good")).otherwise(F.lit("malformed")))
-    (parsed.observe(obs, F.count_if(F.col("error").isNull()).alias("good"),
-                    F.count_if(F.col("error").isNotNull()).alias("malformed"))
-     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed"))
-    stored = spark.read.parquet(f"{out}/parsed")
-    malformed_sales(stored.where(F.col("status") == "malformed")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = good_sales(stored.where(F.col("status") == "good"))
-    amount_discount(good, threshold, pct).write.mode("overwrite").parquet(f"{out}/result")
+    parsed = read_sales(spark, root)
+    counted = parsed.observe(obs, F.count_if(F.col("error").isNull()).alias("good"),
+                             F.count_if(F.col("error").isNotNull()).alias("malformed"))
+    amount_discount(good_sales(counted), threshold, pct).write.mode("overwrite").parquet(f"{out}/result")
     counts = obs.get
+    malformed_sales(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return {"out": out, "good": counts["good"], "malformed": counts["malformed"],
             "result": spark.read.parquet(f"{out}/result"),
             "quarantine": spark.read.parquet(f"{out}/quarantine")}
