@@ -92,3 +92,19 @@ def publish_snapshot(spark: SparkSession, path: str, rows: DataFrame, batch_id:
     """Write ``rows`` as snapshot ``batch_id`` of a snapshot table and return it."""
     write_batch(rows, path, batch_id)
     return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def seen_in_partitions(spark: SparkSession, path: str, batch_id: int, fresh: DataFrame,
+                       part_col: str, part_expr) -> DataFrame | None:
+    """Rows of earlier batches restricted to the partitions ``fresh`` can
+    match (for example its event days), so checking a batch against history
+    reads only those partitions instead of the whole history. The list of
+    partition values in one batch is small and is the only thing collected."""
+    seen = earlier_batches(spark, path, batch_id)
+    if seen is None:
+        return None
+    values = [r[0] for r in fresh.select(part_expr.alias("_p")).distinct().collect()]
+    keep = F.col(part_col).cast("string").isin([str(v) for v in values if v is not None])
+    if any(v is None for v in values):
+        keep = keep | F.col(part_col).isNull()
+    return seen.where(keep)

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date
-from sluice.operators.state import earlier_batches, latest_snapshot, not_seen_before, upsert_newest, write_batch
+from sluice.functions.epoch import utc_date
+from sluice.operators.state import (latest_snapshot, not_seen_before, seen_in_partitions, upsert_newest,
+                                    write_batch)
 from sluice.plans import sensor as sn
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -54,7 +56,8 @@ def process_sensor_batch(spark: SparkSession, state: SensorState, batch: DataFra
                     archive, batch_id, fmt="json")
         rows = sn.reading_rows(valid)
         firsts = rows.groupBy(*sn.READING_KEY).agg(F.min("ingest_ts").alias("ingest_ts"))
-        seen = earlier_batches(spark, state.path("readings_by_event_date"), batch_id)
+        seen = seen_in_partitions(spark, state.path("readings_by_event_date"), batch_id, firsts,
+                                  "reading_date", utc_date("reading_epoch"))
         fresh = not_seen_before(firsts, seen, sn.READING_KEY)
         fresh_path = state.path("new_readings")
         write_batch(fresh, fresh_path, batch_id)

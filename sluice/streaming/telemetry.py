@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date
-from sluice.operators.state import latest_snapshot, upsert_keep_ties
+from sluice.operators.state import (latest_snapshot, not_seen_before, seen_in_partitions, upsert_keep_ties,
+                                    write_batch)
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -69,15 +70,18 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def reading_day():
+    """Partition of a stored reading: its epoch's day number (NULL epochs apart)."""
+    return F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint")
+
+
 def new_readings(spark: SparkSession, state: AirState, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Distinct readings of the batch not already merged by an earlier batch."""
+    """Distinct readings of the batch not already merged by an earlier batch.
+
+    Only the stored days the batch's readings fall on are read back."""
     fresh = tm.readings(batch)
-    seen = _earlier(spark, state.path("readings"), batch_id)
-    if seen is None:
-        return fresh
-    seen = seen.select(*tm.READING_COLUMNS)
-    cond = [fresh[c].eqNullSafe(seen[c]) for c in tm.READING_COLUMNS]
-    return fresh.join(seen, cond, "left_anti")
+    seen = seen_in_partitions(spark, state.path("readings"), batch_id, fresh, "reading_day", reading_day())
+    return not_seen_before(fresh, seen, tm.READING_COLUMNS).withColumn("reading_day", reading_day())
 
 
 def partial_totals(local: DataFrame) -> DataFrame:
@@ -102,7 +106,8 @@ def merge_air_batch(spark: SparkSession, state: AirState, batch: DataFrame, batc
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
     """Merge one batch of raw messages into the state, idempotently."""
     readings_path = state.path("readings")
-    _write_batch(new_readings(spark, state, batch, batch_id), readings_path, batch_id)
+    write_batch(new_readings(spark, state, batch, batch_id), readings_path, batch_id,
+                extra_partitions=("reading_day",))
     fresh = spark.read.parquet(readings_path).where(F.col("batch_id") == batch_id).select(*tm.READING_COLUMNS)
     enriched = tm.enrich(fresh, registry)
     active, _ = tm.route(enriched)
@@ -178,9 +183,10 @@ def backfill_air_batches(spark: SparkSession, state: AirState, feed: DataFrame,
     later batches can continue incrementally from it.
     """
     rows = tm.readings(feed.withColumn("batch_id", batch_col), distinct=False, carry=("batch_id",))
-    first = rows.groupBy(*tm.READING_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
+    first = rows.groupBy(*tm.READING_COLUMNS).agg(F.min("batch_id").alias("batch_id")) \
+        .withColumn("reading_day", reading_day())
     (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(state.path("readings")))
+     .partitionBy("reading_day", "batch_id").parquet(state.path("readings")))
     stored = spark.read.parquet(state.path("readings"))
     enriched = tm.enrich(stored.select("batch_id", *tm.READING_COLUMNS), registry, carry=("batch_id",))
     local = tm.localize(enriched.where(F.col("active_flag") == 1), calendar, carry=("batch_id",))
