@@ -34,7 +34,7 @@ def threshold_bucket(col, threshold: float = 2) -> F.Column:
 
 def write_bucketed(df: DataFrame, path: str, bucket: F.Column, name: str = "bucket") -> None:
     """Write one folder per bucket value."""
-    df.withColumn(name, bucket).write.mode("overwrite").partitionBy(name).parquet(path)
+    df.withColumn(name, bucket).write.mode("errorifexists").partitionBy(name).parquet(path)
 
 
 def keys_per_bucket(df: DataFrame, key: str, bucket: F.Column) -> DataFrame:

@@ -1,22 +1,24 @@
-"""State kept between runs or micro-batches as Parquet folders.
-
-Each batch writes its own ``batch_id=<n>`` partition with dynamic partition
-overwrite, so running a batch again replaces exactly its own output. Upserts
-produce a whole new snapshot instead of rewriting the table they read.
+"""Write-once state for incremental and streaming jobs.
+
+A ``BatchStore`` keeps the outputs of every micro-batch under one folder. Each
+attempt at a batch appends its rows under ``batch_id=<n>/attempt=<id>`` and,
+after all of the batch's outputs are written, appends one row to the store's
+commit log. Readers see, for every batch, only the newest committed attempt.
+So a batch that is run again after a failure (``foreachBatch`` is at least
+once) replaces its earlier output for every reader without anything being
+deleted, and a half-written attempt is never visible.
+
+Upserts produce a whole new snapshot per batch instead of rewriting the table
+they read.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", extra_partitions=()) -> None:
-    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing only it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*extra_partitions, "batch_id").format(fmt).save(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,11 +28,83 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None if nothing yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+class BatchStore:
+    """Per-batch outputs of one job, with a commit log (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._formats: dict[str, str] = {}
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    @staticmethod
+    def new_attempt() -> str:
+        return "a" + uuid.uuid4().hex[:16]
+
+    def write(self, table: str, df: DataFrame, batch_id: int, attempt: str,
+              extra_partitions=(), fmt: str = "parquet") -> None:
+        """Append this attempt's rows of ``table`` for ``batch_id``."""
+        self._formats[table] = fmt
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy(*extra_partitions, "batch_id", "attempt").format(fmt)
+         .save(self.path(table)))
+
+    def write_all(self, table: str, df: DataFrame, attempt: str, extra_partitions=()) -> None:
+        """Append rows that already carry their ``batch_id`` (several batches at once)."""
+        (df.withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy(*extra_partitions, "batch_id", "attempt").parquet(self.path(table)))
+
+    def commit(self, batch_ids, attempt: str) -> None:
+        """Make ``attempt`` the visible output of the given batches."""
+        ids = [batch_ids] if isinstance(batch_ids, int) else list(batch_ids)
+        rows = [(int(b), attempt) for b in ids]
+        self.spark.createDataFrame(rows, "batch_id bigint, attempt string") \
+            .withColumn("committed_at", F.current_timestamp()) \
+            .write.mode("append").parquet(self.path("_commits"))
+
+    def committed(self) -> DataFrame | None:
+        """(batch_id, attempt): the newest committed attempt of every batch."""
+        if not path_exists(self.spark, self.path("_commits")):
+            return None
+        log = self.spark.read.parquet(self.path("_commits"))
+        return log.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+
+    def _raw(self, table: str) -> DataFrame | None:
+        if not path_exists(self.spark, self.path(table)):
+            return None
+        try:
+            return self.spark.read.format(self._formats.get(table, "parquet")).load(self.path(table))
+        except AnalysisException:  # an existing but still empty folder
+            return None
+
+    def read(self, table: str, before: int | None = None) -> DataFrame | None:
+        """Committed rows of ``table`` (optionally only of batches before one)."""
+        raw, done = self._raw(table), self.committed()
+        if raw is None or done is None:
+            return None
+        raw = raw.withColumn("attempt", F.col("attempt").cast("string"))
+        if before is not None:
+            raw = raw.where(F.col("batch_id") < before)
+            done = done.where(F.col("batch_id") < before)
+        return raw.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def read_attempt(self, table: str, batch_id: int, attempt: str) -> DataFrame:
+        """This attempt's own rows of ``table`` (before it is committed)."""
+        raw = self._raw(table)
+        return raw.where((F.col("batch_id") == batch_id) & (F.col("attempt").cast("string") == attempt)) \
+            .drop("batch_id", "attempt")
+
+    def latest(self, table: str, before: int | None = None) -> DataFrame | None:
+        """The committed snapshot of the newest batch (optionally before one)."""
+        rows = self.read(table, before)
+        if rows is None:
+            return None
+        last = rows.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return None
+        return rows.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def not_seen_before(fresh: DataFrame, seen: DataFrame | None, columns) -> DataFrame:
@@ -42,6 +116,22 @@ def not_seen_before(fresh: DataFrame, seen: DataFrame | None, columns) -> DataFr
     return fresh.join(seen, cond, "left_anti")
 
 
+def seen_in_partitions(store: BatchStore, table: str, batch_id: int, fresh: DataFrame,
+                       part_col: str, part_expr: Column) -> DataFrame | None:
+    """Committed rows of earlier batches restricted to the partitions
+    ``fresh`` can match (for example its event days), so checking a batch
+    against history reads only those partitions. The list of partition values
+    in one batch is small and is the only thing collected."""
+    seen = store.read(table, before=batch_id)
+    if seen is None:
+        return None
+    values = [r[0] for r in fresh.select(part_expr.alias("_p")).distinct().collect()]
+    keep = F.col(part_col).cast("string").isin([str(v) for v in values if v is not None])
+    if any(v is None for v in values):
+        keep = keep | F.col(part_col).isNull()
+    return seen.where(keep)
+
+
 def upsert_newest(current: DataFrame | None, updates: DataFrame, keys, order: Column) -> DataFrame:
     """Keyed upsert: per key keep the row with the greatest ``order`` value
     (a struct for tie-breaks) among the stored row and the updates."""
@@ -51,32 +141,6 @@ def upsert_newest(current: DataFrame | None, updates: DataFrame, keys, order: Co
         F.max_by(F.struct(*cols), F.col("_order")).alias("_r")).select("_r.*")
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``batch_id`` snapshot of a snapshot table (optionally before a batch)."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        snaps = spark.read.parquet(path)
-    except AnalysisException:  # an existing but still empty folder
-        return None
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` once under the shared work folder and read it back, so a
-    result used by several branches of a plan is computed once and its
-    lineage is cut (it survives the loss of the executors that made it)."""
-    from sluice.session import new_run_dir
-    out = path or new_run_dir(spark, name)
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def upsert_keep_ties(current: DataFrame | None, updates: DataFrame, keys, order_col: str) -> DataFrame:
     """Keyed upsert that keeps every row at the greatest ``order_col`` of its
     key (ties kept), over the stored rows and the updates. The per-key maximum
@@ -88,23 +152,25 @@ def upsert_keep_ties(current: DataFrame | None, updates: DataFrame, keys, order_
     return rows.join(newest, [*keys, order_col], "left_semi").select(*updates.columns).distinct()
 
 
-def publish_snapshot(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Write ``rows`` as snapshot ``batch_id`` of a snapshot table and return it."""
-    write_batch(rows, path, batch_id)
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+def upsert_snapshot(store: BatchStore, table: str, updates: DataFrame, merge) -> DataFrame:
+    """Merge ``updates`` into the newest committed snapshot of ``table`` with
+    ``merge(previous_or_None, updates)`` and commit the result as the next
+    snapshot; returns the new snapshot."""
+    done = store.committed()
+    last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else int(last) + 1
+    previous = store.latest(table)
+    attempt = store.new_attempt()
+    store.write(table, merge(previous, updates), batch_id, attempt)
+    store.commit(batch_id, attempt)
+    return store.latest(table)
 
 
-def seen_in_partitions(spark: SparkSession, path: str, batch_id: int, fresh: DataFrame,
-                       part_col: str, part_expr) -> DataFrame | None:
-    """Rows of earlier batches restricted to the partitions ``fresh`` can
-    match (for example its event days), so checking a batch against history
-    reads only those partitions instead of the whole history. The list of
-    partition values in one batch is small and is the only thing collected."""
-    seen = earlier_batches(spark, path, batch_id)
-    if seen is None:
-        return None
-    values = [r[0] for r in fresh.select(part_expr.alias("_p")).distinct().collect()]
-    keep = F.col(part_col).cast("string").isin([str(v) for v in values if v is not None])
-    if any(v is None for v in values):
-        keep = keep | F.col(part_col).isNull()
-    return seen.where(keep)
+def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back, so a
+    result used by several branches of a plan is computed once and its
+    lineage is cut (it survives the loss of the executors that made it)."""
+    from sluice.session import new_run_dir
+    out = path or new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -31,7 +31,7 @@ def serial_number(spark: SparkSession, df: DataFrame, order_cols, name: str = "s
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    ranged.write.mode("overwrite").parquet(path)
+    ranged.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))

@@ -206,8 +206,8 @@ def _claims(spark: SparkSession, root: str) -> DataFrame:
 def claim_normalisation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Normalise the claims and write them as one Parquet table."""
     out = out_dir or new_run_dir(spark, "claim_normalisation")
-    normalise(_claims(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    normalise(_claims(spark, root)).write.mode("errorifexists").parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
 
 
 def claim_normalisation_query(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ def write_cells(cells: DataFrame, store_root: str, catalog: dict = DEVICE_CATALO
     """Write cells into the wide-column table the catalog names (Parquet,
     partitioned by family)."""
     path = f"{store_root}/{catalog['table']}"
-    cells.write.mode("overwrite").partitionBy("family").parquet(path)
+    cells.write.mode("errorifexists").partitionBy("family").parquet(path)
     return path
 
 

@@ -90,10 +90,12 @@ def top_air_destinations_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_customers_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Save the ordered result as JSON lines (one file keeps the order)."""
+    """Save the ordered result as JSON lines. The sort range-partitions the
+    rows, so part files in name order hold the rows in ascending order
+    without funnelling them through one task."""
     out = out_dir or new_run_dir(spark, "frequent_customers")
-    frequent_customers(*_t(spark, root, "orders", "customer")).coalesce(1).write.mode("overwrite").json(out)
-    return spark.read.schema("customer_id bigint, first_name string, order_count bigint").json(out)
+    frequent_customers(*_t(spark, root, "orders", "customer")).write.mode("errorifexists").json(f"{out}/json")
+    return spark.read.schema("customer_id bigint, first_name string, order_count bigint").json(f"{out}/json")
 
 
 def frequent_customers_query(spark: SparkSession, root: str) -> DataFrame:

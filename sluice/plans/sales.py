@@ -155,9 +155,9 @@ def customer_discount_job(spark: SparkSession, root: str, out_dir: str | None =
     parsed = read_sales(spark, root)
     counted = parsed.observe(obs, F.count_if(F.col("error").isNull()).alias("good"),
                              F.count_if(F.col("error").isNotNull()).alias("malformed"))
-    amount_discount(good_sales(counted), threshold, pct).write.mode("overwrite").parquet(f"{out}/result")
+    amount_discount(good_sales(counted), threshold, pct).write.mode("errorifexists").parquet(f"{out}/result")
     counts = obs.get
-    malformed_sales(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    malformed_sales(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return {"out": out, "good": counts["good"], "malformed": counts["malformed"],
             "result": spark.read.parquet(f"{out}/result"),
             "quarantine": spark.read.parquet(f"{out}/quarantine")}

@@ -89,7 +89,7 @@ def housing_job(spark: SparkSession, path: str, out_dir: str | None = None) -> D
     """Summary, with the per-zone means exported as CSV."""
     out = out_dir or new_run_dir(spark, "housing")
     summary = housing_summary(read_housing(spark, path))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
     stored = spark.read.parquet(f"{out}/summary")
     write_delimited(stored.where(F.col("level") == "zone").select("zone", "mean_age"), f"{out}/zone_age")
     return stored
@@ -105,5 +105,5 @@ def citation_job(spark: SparkSession, xml_path: str, out_dir: str | None = None)
     """Extract citations and save them as a table."""
     out = out_dir or new_run_dir(spark, "citations")
     citations(spark, read_xml(spark, xml_path, "patcit", CITATION_SCHEMA), f"{out}/work") \
-        .write.mode("overwrite").parquet(f"{out}/table")
+        .write.mode("errorifexists").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")

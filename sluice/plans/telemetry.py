@@ -28,7 +28,7 @@ from sluice.functions.epoch import (instant_date, utc_date_text, utc_hour_key, u
                                     utc_year_text, whole_seconds)
 from sluice.functions.messages import malformed_reason, parse_payload, well_formed_object
 from sluice.functions.text import double_text
-from sluice.operators.state import latest_snapshot, materialize, publish_snapshot, upsert_keep_ties
+from sluice.operators.state import BatchStore, materialize, upsert_keep_ties, upsert_snapshot
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
@@ -219,8 +219,8 @@ def enrich_and_route_job(spark: SparkSession, root: str, out_dir: str | None = N
     feed, registry, _ = _inputs(spark, root)
     enriched = enrich(readings(feed), registry).select(*ENRICHED_COLUMNS)
     enriched.withColumn("route", F.when(F.col("active_flag") == 1, F.lit("active")).otherwise(F.lit("inactive"))) \
-        .write.mode("overwrite").partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+        .write.mode("errorifexists").partitionBy("route").parquet(f"{out}/routes")
+    return spark.read.parquet(f"{out}/routes").select(*ENRICHED_COLUMNS)
 
 
 def enrich_and_route_query(spark: SparkSession, root: str) -> DataFrame:
@@ -234,13 +234,11 @@ def localize_readings_query(spark: SparkSession, root: str) -> DataFrame:
 def latest_reading_job(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the newest readings into the latest-reading table (a snapshot
     per run under ``table_dir``), keyed by device and account, ties kept."""
-    path = table_dir or new_run_dir(spark, "latest_reading")
+    store = BatchStore(spark, table_dir or new_run_dir(spark, "latest_reading"))
     # The localised readings feed both sides of the semi join; write them once.
     newest = latest_reading(materialize(spark, localised(spark, root), "localised"))
-    previous = latest_snapshot(spark, path)
-    run = 0 if previous is None else spark.read.parquet(path).agg(F.max("batch_id")).first()[0] + 1
-    return publish_snapshot(spark, path, upsert_keep_ties(previous, newest, ["device_id", "account_id"], "unix_ts"),
-                            run)
+    return upsert_snapshot(store, "latest", newest,
+                           lambda prev, new: upsert_keep_ties(prev, new, ["device_id", "account_id"], "unix_ts"))
 
 
 def latest_reading_query(spark: SparkSession, root: str) -> DataFrame:

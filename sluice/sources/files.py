@@ -115,7 +115,7 @@ def read_avro(spark: SparkSession, path: str, avro_schema: str | None = None) ->
     return reader.load(path)
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format(AVRO_FORMAT).save(path)
 
 
@@ -125,10 +125,9 @@ def read_workbooks(spark: SparkSession, path: str, header: bool = True) -> DataF
     Files are listed by Spark's binary-file source and decoded inside tasks;
     empty cells stay empty strings. Needs a spreadsheet reader for pandas.
     """
-    try:
-        import openpyxl  # noqa: F401
-    except ImportError as exc:
-        raise RuntimeError("read_workbooks needs the 'openpyxl' package on every executor") from exc
+    import importlib.util
+    if importlib.util.find_spec("openpyxl") is None:
+        raise RuntimeError("read_workbooks needs the 'openpyxl' package on every executor")
     import io
 
     import pandas as pd
@@ -141,9 +140,8 @@ def read_workbooks(spark: SparkSession, path: str, header: bool = True) -> DataF
                 sheets = pd.read_excel(io.BytesIO(content), sheet_name=None, header=0 if header else None,
                                        dtype=str, keep_default_na=False)
                 for sheet, frame in sheets.items():
-                    for i, row in enumerate(frame.itertuples(index=False)):
-                        yield pd.DataFrame({"path": [p], "sheet": [sheet], "row_no": [i],
-                                            "cells": [[str(v) for v in row]]})
+                    yield pd.DataFrame({"path": p, "sheet": str(sheet), "row_no": range(len(frame)),
+                                        "cells": [[str(v) for v in row] for row in frame.itertuples(index=False)]})
 
     return files.mapInPandas(decode, "path string, sheet string, row_no long, cells array<string>")
 

@@ -4,10 +4,10 @@
 quarantines corrupt and invalid messages, archives valid ones as JSON under the
 processing date, appends new distinct readings to a table partitioned by
 reading date and to one partitioned by ingest date, upserts the newest battery
-state per filter, and finally logs the offset range of each partition. Every
-write replaces only its own ``batch_id`` partition, so a batch that is run
-again after a failure changes nothing, and the checkpoint resumes the stream
-exactly after the last committed batch.
+state per filter, logs the offset range of each partition, and commits. All
+outputs go to a write-once ``BatchStore``, so a batch that is run again after a
+failure supersedes its earlier attempt without anything being deleted, and
+the checkpoint resumes the stream exactly after the last committed batch.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date
 from sluice.functions.epoch import utc_date
-from sluice.operators.state import (latest_snapshot, not_seen_before, seen_in_partitions, upsert_newest,
-                                    write_batch)
+from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_newest
 from sluice.plans import sensor as sn
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -29,83 +28,78 @@ from sluice.sources.tables import read_table
 READINGS_COLUMNS = ("filter_id", "reading_ts", "temperature", "pressure", "reading_date")
 
 
-class SensorState:
-    def __init__(self, root: str):
-        self.root = root
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-
 def offset_ranges(batch: DataFrame) -> DataFrame:
     return batch.groupBy("topic", "kafka_partition").agg(
         F.min("msg_offset").alias("from_offset"),
         (F.max("msg_offset") + F.lit(1)).alias("until_offset"))
 
 
-def process_sensor_batch(spark: SparkSession, state: SensorState, batch: DataFrame, batch_id: int,
+def process_sensor_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int,
                          processing_date: datetime.date) -> None:
+    attempt = store.new_attempt()
     triaged = sn.triage(batch).persist()
     try:
         bad = triaged.where(F.col("status") != sn.VALID) \
             .select("kafka_partition", "msg_offset", "msg_value", "status", instant_date("ingest_ts").alias("ingest_date"))
-        write_batch(bad, state.path("quarantine"), batch_id)
+        store.write("quarantine", bad, batch_id, attempt)
         valid = triaged.where(F.col("status") == sn.VALID)
-        archive = state.path(f"archive/{processing_date:%Y}/{processing_date:%Y%m%d}")
-        write_batch(valid.select("topic", "kafka_partition", "msg_offset", "msg_key", "msg_value", "ingest_ts"),
-                    archive, batch_id, fmt="json")
+        store.write(f"archive/{processing_date:%Y}/{processing_date:%Y%m%d}",
+                    valid.select("topic", "kafka_partition", "msg_offset", "msg_key", "msg_value", "ingest_ts"),
+                    batch_id, attempt, fmt="json")
         rows = sn.reading_rows(valid)
         firsts = rows.groupBy(*sn.READING_KEY).agg(F.min("ingest_ts").alias("ingest_ts"))
-        seen = seen_in_partitions(spark, state.path("readings_by_event_date"), batch_id, firsts,
+        seen = seen_in_partitions(store, "readings_by_event_date", batch_id, firsts,
                                   "reading_date", utc_date("reading_epoch"))
-        fresh = not_seen_before(firsts, seen, sn.READING_KEY)
-        fresh_path = state.path("new_readings")
-        write_batch(fresh, fresh_path, batch_id)
-        new = spark.read.parquet(fresh_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        store.write("new_readings", not_seen_before(firsts, seen, sn.READING_KEY), batch_id, attempt)
+        new = store.read_attempt("new_readings", batch_id, attempt)
         timed = sn.with_reading_time(new, instant_date("ingest_ts").alias("ingest_date"))
-        write_batch(timed.drop("ingest_date"), state.path("readings_by_event_date"), batch_id,
+        store.write("readings_by_event_date", timed.drop("ingest_date"), batch_id, attempt,
                     extra_partitions=("reading_date",))
-        write_batch(timed, state.path("readings_by_ingest_date"), batch_id, extra_partitions=("ingest_date",))
-        previous = latest_snapshot(spark, state.path("battery"), before=batch_id)
+        store.write("readings_by_ingest_date", timed, batch_id, attempt, extra_partitions=("ingest_date",))
+        previous = store.latest("battery", before=batch_id)
         battery = upsert_newest(previous, sn.newest_battery(valid), ["filter_id"], sn.battery_order())
-        write_batch(battery, state.path("battery"), batch_id)
-        write_batch(offset_ranges(batch), state.path("offsets"), batch_id)
+        store.write("battery", battery, batch_id, attempt)
+        store.write("offsets", offset_ranges(batch), batch_id, attempt)
+        store.commit(batch_id, attempt)
     finally:
         triaged.unpersist()
 
 
 def sensor_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                       source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                      glob: str | None = None, processing_date: datetime.date | None = None) -> SensorState:
+                      glob: str | None = None, processing_date: datetime.date | None = None) -> BatchStore:
     """Stream sensor_feed through the per-batch ingest until drained.
 
     Restart with the same ``state_dir`` to resume from the checkpoint.
     """
-    state = SensorState(state_dir or new_run_dir(spark, "sensor_ingest"))
+    store = BatchStore(spark, state_dir or new_run_dir(spark, "sensor_ingest"))
     run_date = processing_date or datetime.datetime.now(datetime.timezone.utc).date()
     schema = read_table(spark, root, "sensor_feed").schema
     stream = table_stream(spark, source_dir or root, "sensor_feed", schema, max_files_per_trigger, glob)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        process_sensor_batch(spark, state, batch, batch_id, run_date)
+        process_sensor_batch(spark, store, batch, batch_id, run_date)
 
     (stream.writeStream.foreachBatch(process)
-     .option("checkpointLocation", state.path("_checkpoint"))
+     .option("checkpointLocation", store.path("_checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
-    return state
+    return store
+
+
+def readings_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return store.read("readings_by_event_date").select(*READINGS_COLUMNS)
 
 
-def readings_table(spark: SparkSession, state: SensorState) -> DataFrame:
-    return spark.read.parquet(state.path("readings_by_event_date")).select(*READINGS_COLUMNS)
+def battery_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return store.latest("battery")
 
 
-def battery_table(spark: SparkSession, state: SensorState) -> DataFrame:
-    return latest_snapshot(spark, state.path("battery"))
+def quarantine_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return store.read("quarantine")
 
 
-def offsets_table(spark: SparkSession, state: SensorState) -> DataFrame:
-    return spark.read.parquet(state.path("offsets")).select(
-        "topic", "kafka_partition", "from_offset", "until_offset", "batch_id")
+def offsets_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return store.read("offsets").select("topic", "kafka_partition", "from_offset", "until_offset", "batch_id")
 
 
 def sensor_ingest_query(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +121,17 @@ def running_counts_job(spark: SparkSession, stream: DataFrame, key_cols, out_dir
     newest one, so a reader never sees a half-written table.
     """
     counts = stream.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_name))
+    store = BatchStore(spark, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/snapshots", batch_id)
+        attempt = store.new_attempt()
+        store.write("snapshots", batch, batch_id, attempt)
+        store.commit(batch_id, attempt)
 
     (counts.writeStream.outputMode("complete").foreachBatch(publish)
-     .option("checkpointLocation", f"{out_dir}/_checkpoint")
+     .option("checkpointLocation", store.path("_checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
-    return latest_snapshot(spark, f"{out_dir}/snapshots")
+    return store.latest("snapshots")
 
 
 def sensor_key_counts_job(spark: SparkSession, root: str, out_dir: str | None = None,

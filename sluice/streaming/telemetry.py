@@ -1,13 +1,15 @@
 """Replay-safe incremental ingest of air-quality messages.
 
-Every micro-batch (or day batch) writes its own partition of each state table,
-``batch_id=<n>``, with dynamic partition overwrite. A batch that is run again
-therefore replaces exactly what it wrote before and changes nothing else, which
-makes the at-least-once ``foreachBatch`` contract safe.
+State lives in a write-once ``BatchStore``: every attempt at a micro-batch (or
+day batch) appends its outputs under its own attempt folder and then commits,
+and readers see only the newest committed attempt of each batch. A batch that
+is run again therefore replaces its earlier output for every reader without
+anything being deleted, which makes the at-least-once ``foreachBatch``
+contract safe.
 
-State under one folder:
+Tables in the store:
 
-* ``readings``    distinct readings first seen in the batch
+* ``readings``    distinct readings first seen in the batch (by epoch day)
 * ``partials``    per (device, local date, local hour): particle sum, reading
                   count and valued count of those readings
 * ``emitted``     the merged hourly rows the batch touched
@@ -26,15 +28,10 @@ month.
 
 from __future__ import annotations
 
-import datetime
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.epoch import instant_date
-from sluice.operators.state import (latest_snapshot, not_seen_before, seen_in_partitions, upsert_keep_ties,
-                                    write_batch)
+from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_keep_ties
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -43,31 +40,8 @@ from sluice.sources.tables import read_table
 PARTIAL_KEY = ("device_id", "local_date", "local_hour")
 
 
-@dataclass(frozen=True)
-class AirState:
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+def air_store(spark: SparkSession, root: str) -> BatchStore:
+    return BatchStore(spark, root)
 
 
 def reading_day():
@@ -75,12 +49,12 @@ def reading_day():
     return F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint")
 
 
-def new_readings(spark: SparkSession, state: AirState, batch: DataFrame, batch_id: int) -> DataFrame:
+def new_readings(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """Distinct readings of the batch not already merged by an earlier batch.
 
     Only the stored days the batch's readings fall on are read back."""
     fresh = tm.readings(batch)
-    seen = seen_in_partitions(spark, state.path("readings"), batch_id, fresh, "reading_day", reading_day())
+    seen = seen_in_partitions(store, "readings", batch_id, fresh, "reading_day", reading_day())
     return not_seen_before(fresh, seen, tm.READING_COLUMNS).withColumn("reading_day", reading_day())
 
 
@@ -102,40 +76,33 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         "n_records")
 
 
-def merge_air_batch(spark: SparkSession, state: AirState, batch: DataFrame, batch_id: int,
+def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int,
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
-    """Merge one batch of raw messages into the state, idempotently."""
-    readings_path = state.path("readings")
-    write_batch(new_readings(spark, state, batch, batch_id), readings_path, batch_id,
+    """Merge one batch of raw messages into the store, as one committed attempt."""
+    attempt = store.new_attempt()
+    store.write("readings", new_readings(store, batch, batch_id), batch_id, attempt,
                 extra_partitions=("reading_day",))
-    fresh = spark.read.parquet(readings_path).where(F.col("batch_id") == batch_id).select(*tm.READING_COLUMNS)
+    fresh = store.read_attempt("readings", batch_id, attempt).select(*tm.READING_COLUMNS)
     enriched = tm.enrich(fresh, registry)
     active, _ = tm.route(enriched)
     local = tm.localize(active, calendar)
-    _write_batch(partial_totals(local), state.path("partials"), batch_id)
-    if not all_sinks:
-        return
-    _write_batch(tm.quarantine(batch), state.path("quarantine"), batch_id)
-    _write_batch(tm.raw_archive(fresh), state.path("archive"), batch_id)
-    unlocalised = enriched.join(local.select(*tm.READING_COLUMNS), list(tm.READING_COLUMNS), "left_anti") \
-        .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
-    _write_batch(unlocalised, state.path("unlocalised"), batch_id)
-    partials = spark.read.parquet(state.path("partials"))
-    touched = partials.where(F.col("batch_id") == batch_id).select(*PARTIAL_KEY)
-    merged = merge_partials(partials.where(F.col("batch_id") <= batch_id)
-                            .join(touched, list(PARTIAL_KEY), "left_semi"))
-    _write_batch(merged, state.path("emitted"), batch_id)
-    _upsert_latest(spark, state, tm.latest_reading(local), batch_id)
-    _write_batch(offset_ranges(batch), state.path("offsets"), batch_id)
-
-
-def _upsert_latest(spark: SparkSession, state: AirState, batch_latest: DataFrame, batch_id: int) -> None:
-    """Newest readings per (device, account): previous snapshot plus this batch,
-    keeping every reading at the greatest epoch. Written as this batch's
-    snapshot, so a re-run replaces it."""
-    previous = latest_snapshot(spark, state.path("latest"), before=batch_id)
-    kept = upsert_keep_ties(previous, batch_latest, ["device_id", "account_id"], "unix_ts")
-    _write_batch(kept, state.path("latest"), batch_id)
+    store.write("partials", partial_totals(local), batch_id, attempt)
+    if all_sinks:
+        store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
+        store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
+        unlocalised = enriched.join(local.select(*tm.READING_COLUMNS), list(tm.READING_COLUMNS), "left_anti") \
+            .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
+        store.write("unlocalised", unlocalised, batch_id, attempt)
+        mine = store.read_attempt("partials", batch_id, attempt)
+        earlier = store.read("partials", before=batch_id)
+        history = mine if earlier is None else earlier.drop("batch_id").unionByName(mine)
+        merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
+        store.write("emitted", merged, batch_id, attempt)
+        previous = store.latest("latest", before=batch_id)
+        kept = upsert_keep_ties(previous, tm.latest_reading(local), ["device_id", "account_id"], "unix_ts")
+        store.write("latest", kept, batch_id, attempt)
+        store.write("offsets", offset_ranges(batch), batch_id, attempt)
+    store.commit(batch_id, attempt)
 
 
 def offset_ranges(batch: DataFrame) -> DataFrame:
@@ -145,25 +112,23 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
         (F.max("msg_offset") + F.lit(1)).alias("until_offset"))
 
 
-def hourly_table(spark: SparkSession, state: AirState) -> DataFrame:
-    return merge_partials(spark.read.parquet(state.path("partials")))
+def hourly_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return merge_partials(store.read("partials"))
 
 
-def daily_table(spark: SparkSession, state: AirState) -> DataFrame:
-    hourly = spark.read.parquet(state.path("partials")).groupBy(
+def daily_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    hourly = store.read("partials").groupBy(
         "device_id", "local_date", "local_hour").agg(
         F.sum("total_particles").alias("total_particles"), F.sum("n_records").alias("n_records"))
     return tm.daily_rollup(hourly)
 
 
-def monthly_table(spark: SparkSession, state: AirState) -> DataFrame:
-    return tm.monthly_rollup(daily_table(spark, state))
+def monthly_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return tm.monthly_rollup(daily_table(spark, store))
 
 
-def latest_table(spark: SparkSession, state: AirState) -> DataFrame:
-    snaps = spark.read.parquet(state.path("latest"))
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+def latest_table(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return store.latest("latest")
 
 
 # ---------------------------------------------------------------- jobs
@@ -173,29 +138,31 @@ def day_batch(ts_col: str = "ingest_ts"):
     return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400)).cast("bigint")
 
 
-def backfill_air_batches(spark: SparkSession, state: AirState, feed: DataFrame, batch_col,
+def backfill_air_batches(spark: SparkSession, store: BatchStore, feed: DataFrame, batch_col,
                          registry: DataFrame, calendar: DataFrame) -> None:
     """Write the state that merging the batches one after another would
     leave, in one pass: each distinct reading belongs to the first batch it
     appears in, and each batch's partials cover exactly its new readings.
+    All batches are written as one attempt and committed together.
 
     The result equals running ``merge_air_batch`` batch by batch (tested), and
     later batches can continue incrementally from it.
     """
+    attempt = store.new_attempt()
     rows = tm.readings(feed.withColumn("batch_id", batch_col), distinct=False, carry=("batch_id",))
     first = rows.groupBy(*tm.READING_COLUMNS).agg(F.min("batch_id").alias("batch_id")) \
         .withColumn("reading_day", reading_day())
-    (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_day", "batch_id").parquet(state.path("readings")))
-    stored = spark.read.parquet(state.path("readings"))
+    store.write_all("readings", first, attempt, extra_partitions=("reading_day",))
+    stored = spark.read.parquet(store.path("readings")).where(F.col("attempt").cast("string") == attempt)
     enriched = tm.enrich(stored.select("batch_id", *tm.READING_COLUMNS), registry, carry=("batch_id",))
     local = tm.localize(enriched.where(F.col("active_flag") == 1), calendar, carry=("batch_id",))
     partials = local.where(F.col("local_date").isNotNull()).groupBy("batch_id", *PARTIAL_KEY).agg(
         F.coalesce(F.sum("particles"), F.lit(0.0)).alias("total_particles"),
         F.count(F.lit(1)).alias("n_records"),
         F.count("particles").alias("n_valued"))
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(state.path("partials")))
+    store.write_all("partials", partials, attempt)
+    batches = [r[0] for r in stored.select("batch_id").distinct().collect()]
+    store.commit(batches, attempt)
 
 
 def incremental_hourly_rollup_job(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -205,22 +172,22 @@ def incremental_hourly_rollup_job(spark: SparkSession, root: str, state_dir: str
     By default all day batches are merged in one pass (``backfill_air_batches``);
     with ``one_by_one`` each day is merged separately through ``merge_air_batch``,
     each scan pushing an ingest-time range filter into the Parquet reader. Both
-    leave the same state.
+    leave the same state. Only the list of day numbers reaches the driver.
     """
-    state = AirState(state_dir or new_run_dir(spark, "air_rollup"))
+    store = air_store(spark, state_dir or new_run_dir(spark, "air_rollup"))
     feed = read_table(spark, root, "air_feed", parallel=True)
     registry = read_table(spark, root, "air_devices")
     calendar = read_table(spark, root, "dst_calendar")
     if not one_by_one:
-        backfill_air_batches(spark, state, feed, day_batch(), registry, calendar)
-        return hourly_table(spark, state)
+        backfill_air_batches(spark, store, feed, day_batch(), registry, calendar)
+        return hourly_table(spark, store)
     days = [r[0] for r in feed.select(day_batch().alias("d")).distinct().orderBy("d").collect()]
     for day in days:
         start = int(day) * 86400
         batch = feed.where((F.col("ingest_ts") >= F.timestamp_seconds(F.lit(start)))
                            & (F.col("ingest_ts") < F.timestamp_seconds(F.lit(start + 86400))))
-        merge_air_batch(spark, state, batch, int(day), registry, calendar, all_sinks=False)
-    return hourly_table(spark, state)
+        merge_air_batch(spark, store, batch, int(day), registry, calendar, all_sinks=False)
+    return hourly_table(spark, store)
 
 
 def incremental_hourly_rollup_query(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +196,7 @@ def incremental_hourly_rollup_query(spark: SparkSession, root: str) -> DataFrame
 
 def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None) -> AirState:
+                         glob: str | None = None) -> BatchStore:
     """Run the streaming ingest until the source is drained (restartable).
 
     ``root`` holds the registry and calendar; ``source_dir`` (default ``root``)
@@ -237,7 +204,7 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
     every batch. The checkpoint lives in the state folder, so starting again
     with the same ``state_dir`` resumes after the last committed batch.
     """
-    state = AirState(state_dir or new_run_dir(spark, "telemetry_ingest"))
+    store = air_store(spark, state_dir or new_run_dir(spark, "telemetry_ingest"))
     feed_schema = read_table(spark, root, "air_feed").schema
     stream = table_stream(spark, source_dir or root, "air_feed", feed_schema, max_files_per_trigger, glob)
 
@@ -246,17 +213,16 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
         calendar = read_table(spark, root, "dst_calendar")
         batch.persist()
         try:
-            merge_air_batch(spark, state, batch, batch_id, registry, calendar, all_sinks=True)
+            merge_air_batch(spark, store, batch, batch_id, registry, calendar, all_sinks=True)
         finally:
             batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", state.path("_checkpoint"))
+             .option("checkpointLocation", store.path("_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return state
+    return store
 
 
 def telemetry_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    state = telemetry_ingest_job(spark, root)
-    return hourly_table(spark, state)
+    return hourly_table(spark, telemetry_ingest_job(spark, root))

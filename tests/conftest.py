@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from sluice.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from sluice.session import build_session
     session = build_session(master="local[4]", app="sluice-tests", shuffle_partitions=8)
     yield session
 

@@ -16,7 +16,10 @@ def test_reports_match_sql(spark, sf001, fn, sql):
     assert_same(getattr(reports, fn)(spark, sf001), duckdb_result(sf001, getattr(reports, sql)))
 
 
-def test_frequent_customers_file_is_ordered(spark, sf001):
-    rows = reports.frequent_customers_query(spark, sf001).collect()
-    keys = [(r.order_count, r.customer_id) for r in rows]
-    assert keys == sorted(keys)
+def test_frequent_customers_files_are_ordered(spark, sf001):
+    import pandas as pd
+    out = reports.frequent_customers_query(spark, sf001)
+    frames = [pd.read_json(f, lines=True) for f in sorted(out.inputFiles())]
+    rows = pd.concat([f for f in frames if len(f)])
+    keys = list(zip(rows.order_count, rows.customer_id))
+    assert keys == sorted(keys) and len(keys) == out.count()

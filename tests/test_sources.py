@@ -85,12 +85,11 @@ def test_sinks_text_and_single_file(spark):
 
 
 def test_workbooks_fail_clearly_without_reader(spark):
-    try:
-        import openpyxl  # noqa: F401
+    import importlib.util
+    if importlib.util.find_spec("openpyxl") is not None:
         pytest.skip("spreadsheet reader installed")
-    except ImportError:
-        with pytest.raises(RuntimeError, match="openpyxl"):
-            src.read_workbooks(spark, _tmp())
+    with pytest.raises(RuntimeError, match="openpyxl"):
+        src.read_workbooks(spark, _tmp())
 
 
 def test_run_sql_and_from_rows(spark):

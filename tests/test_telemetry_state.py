@@ -30,7 +30,7 @@ def test_backfill_state_equals_one_by_one(spark, sf0001):
 
 
 def test_rerun_batch_changes_nothing(spark, sf0001):
-    state = st.AirState(tempfile.mkdtemp(prefix="air-state-"))
+    state = st.air_store(spark, tempfile.mkdtemp(prefix="air-state-"))
     feed = spark.read.parquet(f"{sf0001}/air_feed.parquet")
     reg = spark.read.parquet(f"{sf0001}/air_devices.parquet")
     cal = spark.read.parquet(f"{sf0001}/dst_calendar.parquet")
@@ -66,9 +66,9 @@ def test_streaming_ingest_many_batches_and_restart(spark, sf0001):
     stage_parts(spark, [parts[2]], later, "air_feed")
     os.link(os.path.join(later, "air_feed-0.parquet"), os.path.join(stage, "air_feed-2.parquet"))
     st.telemetry_ingest_job(spark, sf0001, **kw)
-    state = st.AirState(state_dir)
+    state = st.air_store(spark, state_dir)
     assert_same(st.hourly_table(spark, state), _full_hourly(spark, sf0001).toPandas())
-    assert spark.read.parquet(state.path("offsets")).select("batch_id").distinct().count() == 3
-    assert spark.read.parquet(state.path("quarantine")).count() == tm.quarantine(feed).count()
+    assert state.read("offsets").select("batch_id").distinct().count() == 3
+    assert state.read("quarantine").count() == tm.quarantine(feed).count()
     latest = st.latest_table(spark, state).drop("local_ts")
     assert_same(latest, tm.latest_reading(tm.localised(spark, sf0001)).drop("local_ts").toPandas())
