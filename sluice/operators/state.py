@@ -44,15 +44,29 @@ class BatchStore:
         return "a" + uuid.uuid4().hex[:16]
 
     def write(self, table: str, df: DataFrame, batch_id: int, attempt: str,
-              extra_partitions=(), fmt: str = "parquet") -> None:
-        """Append this attempt's rows of ``table`` for ``batch_id``."""
+              extra_partitions=(), fmt: str = "parquet", sort_by=()) -> None:
+        """Append this attempt's rows of ``table`` for ``batch_id``.
+
+        ``sort_by`` clusters rows inside each file so that Parquet row-group
+        statistics let later filters on those columns skip data."""
         self._formats[table] = fmt
+        if extra_partitions:
+            df = df.hint("rebalance", *extra_partitions)
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy(*extra_partitions, "batch_id", "attempt").format(fmt)
          .save(self.path(table)))
 
-    def write_all(self, table: str, df: DataFrame, attempt: str, extra_partitions=()) -> None:
-        """Append rows that already carry their ``batch_id`` (several batches at once)."""
+    def write_all(self, table: str, df: DataFrame, attempt: str, extra_partitions=(), sort_by=()) -> None:
+        """Append rows that already carry their ``batch_id`` (several batches at once).
+
+        A rebalance on the partition columns lets adaptive execution write a
+        few right-sized files per folder, splitting a hot folder over several
+        tasks instead of funnelling it through one."""
+        df = df.hint("rebalance", *extra_partitions, "batch_id")
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         (df.withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy(*extra_partitions, "batch_id", "attempt").parquet(self.path(table)))
 

@@ -9,7 +9,7 @@ contract safe.
 
 Tables in the store:
 
-* ``readings``    distinct readings first seen in the batch (by epoch day)
+* ``readings``    distinct readings first seen in the batch (sorted by epoch day)
 * ``partials``    per (device, local date, local hour): particle sum, reading
                   count and valued count of those readings
 * ``emitted``     the merged hourly rows the batch touched
@@ -45,7 +45,8 @@ def air_store(spark: SparkSession, root: str) -> BatchStore:
 
 
 def reading_day():
-    """Partition of a stored reading: its epoch's day number (NULL epochs apart)."""
+    """Epoch day number of a stored reading; stored readings are sorted by it so
+    that history checks skip row groups of other days."""
     return F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint")
 
 
@@ -80,8 +81,7 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
     """Merge one batch of raw messages into the store, as one committed attempt."""
     attempt = store.new_attempt()
-    store.write("readings", new_readings(store, batch, batch_id), batch_id, attempt,
-                extra_partitions=("reading_day",))
+    store.write("readings", new_readings(store, batch, batch_id), batch_id, attempt, sort_by=("reading_day",))
     fresh = store.read_attempt("readings", batch_id, attempt).select(*tm.READING_COLUMNS)
     enriched = tm.enrich(fresh, registry)
     active, _ = tm.route(enriched)
@@ -152,7 +152,7 @@ def backfill_air_batches(spark: SparkSession, store: BatchStore, feed: DataFrame
     rows = tm.readings(feed.withColumn("batch_id", batch_col), distinct=False, carry=("batch_id",))
     first = rows.groupBy(*tm.READING_COLUMNS).agg(F.min("batch_id").alias("batch_id")) \
         .withColumn("reading_day", reading_day())
-    store.write_all("readings", first, attempt, extra_partitions=("reading_day",))
+    store.write_all("readings", first, attempt, sort_by=("reading_day",))
     stored = spark.read.parquet(store.path("readings")).where(F.col("attempt").cast("string") == attempt)
     enriched = tm.enrich(stored.select("batch_id", *tm.READING_COLUMNS), registry, carry=("batch_id",))
     local = tm.localize(enriched.where(F.col("active_flag") == 1), calendar, carry=("batch_id",))
