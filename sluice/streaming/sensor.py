@@ -40,7 +40,8 @@ def process_sensor_batch(spark: SparkSession, store: BatchStore, batch: DataFram
     triaged = sn.triage(batch).persist()
     try:
         bad = triaged.where(F.col("status") != sn.VALID) \
-            .select("kafka_partition", "msg_offset", "msg_value", "status", instant_date("ingest_ts").alias("ingest_date"))
+            .select("kafka_partition", "msg_offset", "msg_value", "status",
+                    instant_date("ingest_ts").alias("ingest_date"))
         store.write("quarantine", bad, batch_id, attempt)
         valid = triaged.where(F.col("status") == sn.VALID)
         store.write(f"archive/{processing_date:%Y}/{processing_date:%Y%m%d}",

@@ -86,7 +86,7 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
     enriched = tm.enrich(fresh, registry)
     active, _ = tm.route(enriched)
     local = tm.localize(active, calendar)
-    store.write("partials", partial_totals(local), batch_id, attempt)
+    store.write("partials", partial_totals(local), batch_id, attempt, sort_by=("local_date",))
     if all_sinks:
         store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
         store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
@@ -94,8 +94,13 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
             .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
         store.write("unlocalised", unlocalised, batch_id, attempt)
         mine = store.read_attempt("partials", batch_id, attempt)
+        # Only the local dates this batch touched can change; the dates of one
+        # batch are few, and stored partials are clustered by date.
+        dates = [r[0] for r in mine.select("local_date").distinct().collect()]
         earlier = store.read("partials", before=batch_id)
-        history = mine if earlier is None else earlier.drop("batch_id").unionByName(mine)
+        if earlier is not None:
+            earlier = earlier.where(F.col("local_date").isin(dates)).drop("batch_id")
+        history = mine if earlier is None else earlier.unionByName(mine)
         merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
         store.write("emitted", merged, batch_id, attempt)
         previous = store.latest("latest", before=batch_id)
@@ -160,7 +165,7 @@ def backfill_air_batches(spark: SparkSession, store: BatchStore, feed: DataFrame
         F.coalesce(F.sum("particles"), F.lit(0.0)).alias("total_particles"),
         F.count(F.lit(1)).alias("n_records"),
         F.count("particles").alias("n_valued"))
-    store.write_all("partials", partials, attempt)
+    store.write_all("partials", partials, attempt, sort_by=("local_date",))
     batches = [r[0] for r in stored.select("batch_id").distinct().collect()]
     store.commit(batches, attempt)
 
