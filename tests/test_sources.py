@@ -3,7 +3,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.sinks import files as sinks
 from sluice.sources import files as src

@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.plans import telemetry
 from tests.oracle import assert_same, duckdb_result
