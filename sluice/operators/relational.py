@@ -78,6 +78,16 @@ def join_lookup(fact: DataFrame, dim: DataFrame, on, how: str = "left", strict:
     return joined
 
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a dimension that may repeat keys: broadcast it when a row count
+    proves it small, otherwise use a shuffled join, where adaptive execution
+    splits a skewed key (such as one very busy device) over several tasks."""
+    keys = [on] if isinstance(on, str) else list(on)
+    side = F.broadcast(dim) if bounded_rows(dim, max_broadcast_rows) else dim
+    return fact.join(side, keys, how)
+
+
 def join_full_coalesced(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join with one coalesced key column."""
     return left.join(right, key, "full")

@@ -9,9 +9,9 @@ Scale notes
 * Readings are de-duplicated with a hash aggregate keyed on the whole reading;
   partial aggregation removes repeats inside each task before the shuffle, and
   the key includes the epoch, so one very busy device spreads across reducers.
-* The registry join is left to the planner: adaptive execution broadcasts the
-  registry when its measured size is under the broadcast threshold and falls
-  back to a shuffled join (with skew splitting) when it is not.
+* The registry is broadcast only after a row count proves it small; beyond
+  that the join is shuffled and adaptive execution splits a hot token's
+  partition over several tasks.
 * The daylight-saving calendar has one row per year and is always broadcast.
 * "Latest per device" uses a grouped max joined back on (device, epoch) rather
   than a window, so a device holding a third of all readings is not sorted in
@@ -28,6 +28,7 @@ from sluice.functions.epoch import (instant_date, utc_date_text, utc_hour_key, u
                                     utc_year_text, whole_seconds)
 from sluice.functions.messages import malformed_reason, parse_payload, well_formed_object
 from sluice.functions.text import double_text
+from sluice.operators.relational import join_dimension
 from sluice.operators.state import BatchStore, materialize, upsert_keep_ties, upsert_snapshot
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
@@ -91,7 +92,7 @@ def readings(feed: DataFrame, distinct: bool = True, carry=()) -> DataFrame:
 def enrich(readings_df: DataFrame, registry: DataFrame, carry=()) -> DataFrame:
     """Inner join on token; add UTC hour, date and year text."""
     reg = registry.select("device_token", "device_id", "account_id", "gmt_offset", "dst_offset", "active_flag")
-    return readings_df.join(reg, "device_token", "inner").select(
+    return join_dimension(readings_df, reg, "device_token", "inner").select(
         *carry, "device_token", "device_id", "account_id", "active_flag", "unix_ts", *MEASURES,
         utc_hour_key("unix_ts").alias("utc_hour"),
         utc_date_text("unix_ts").alias("utc_date"),
