@@ -246,7 +246,7 @@ def related_claim_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     return related_lookup(_claims(spark, root))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 
 _CTX = r"""
 ctx AS (

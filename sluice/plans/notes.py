@@ -76,7 +76,7 @@ def note_serial_number_query(spark: SparkSession, root: str) -> DataFrame:
     return serial_number(spark, _notes(spark, root).select("inst_note_ver_id"), "inst_note_ver_id")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 
 SPLIT_NOTES_SQL = r"""
 SELECT inst_note_ver_id, inst_no, CAST(piece_no AS INTEGER) AS piece_no, piece FROM (

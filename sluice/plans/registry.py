@@ -98,7 +98,7 @@ def account_device_map_query(spark: SparkSession, root: str) -> DataFrame:
     return account_device_map(read_table(spark, root, "air_devices"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 
 WIDE_COLUMN_CELLS_SQL = """
 SELECT row_key, family, qualifier, value FROM (

@@ -106,7 +106,7 @@ def top_spenders_query(spark: SparkSession, root: str) -> DataFrame:
     return top_spenders(*_t(spark, root, "orders", "lineitem"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 
 _BOOKINGS_SQL = """
 SELECT n_name AS destination, count(*) AS bookings

@@ -211,7 +211,7 @@ def top_customers_query(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(good_sales(read_sales(spark, root)))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 # The same results stated in SQL over the raw table ``txn_feed``; tests run
 # these in DuckDB and compare them with the Spark jobs.
 

@@ -277,7 +277,7 @@ def reading_unpivot_query(spark: SparkSession, root: str) -> DataFrame:
     return unpivot_readings(readings(read_table(spark, root, "air_feed", parallel=True)))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------ the same results in SQL (DuckDB), for tests
 # The batch queries stated over the raw tables air_feed, air_devices and
 # dst_calendar; tests run them in DuckDB and compare.
 

@@ -4,8 +4,8 @@ State lives in a write-once ``BatchStore``: every attempt at a micro-batch (or
 day batch) appends its outputs under its own attempt folder and then commits,
 and readers see only the newest committed attempt of each batch. A batch that
 is run again therefore replaces its earlier output for every reader without
-anything being deleted, which makes the at-least-once ``foreachBatch``
-contract safe.
+anything being deleted, which makes the at-least-once delivery of ``foreachBatch``
+safe.
 
 Tables in the store:
 
