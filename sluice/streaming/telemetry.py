@@ -231,3 +231,13 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
 
 def telemetry_ingest_query(spark: SparkSession, root: str) -> DataFrame:
     return hourly_table(spark, telemetry_ingest_job(spark, root))
+
+
+def telemetry_daily_rollup_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily averages as kept by the streaming ingest's state."""
+    return daily_table(spark, telemetry_ingest_job(spark, root))
+
+
+def telemetry_monthly_rollup_query(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly averages as kept by the streaming ingest's state."""
+    return monthly_table(spark, telemetry_ingest_job(spark, root))
