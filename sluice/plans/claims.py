@@ -340,5 +340,5 @@ rel AS (
         FROM ctx)
 )
 SELECT rel.claim_id, rel.claim_seq, rel.related_claim_id, rel.related_reason, b.claim_status AS related_status,
-       CAST(abs(date_diff('day', CAST(rel.received_at AS DATE), CAST(b.received_at AS DATE))) AS INTEGER) AS gap_days
+       CAST(abs(date_diff('day', CAST(timezone('UTC', rel.received_at) AS DATE), CAST(timezone('UTC', b.received_at) AS DATE))) AS INTEGER) AS gap_days
 FROM rel JOIN best b ON TRY_CAST(rel.related_claim_id AS BIGINT) = b.claim_id"""

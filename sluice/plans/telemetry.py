@@ -296,9 +296,9 @@ readings AS (
 enriched AS (
   SELECT r.device_token, a.device_id, a.account_id, a.active_flag, r.unix_ts,
          r.particles, r.temperature, r.humidity,
-         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(to_timestamp(r.unix_ts), '%Y%m%d%H') END AS utc_hour,
-         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(to_timestamp(r.unix_ts), '%Y%m%d') END AS utc_date,
-         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(to_timestamp(r.unix_ts), '%Y') END AS utc_year,
+         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(make_timestamp(r.unix_ts * 1000000), '%Y%m%d%H') END AS utc_hour,
+         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(make_timestamp(r.unix_ts * 1000000), '%Y%m%d') END AS utc_date,
+         CASE WHEN r.unix_ts <= 253402300799 THEN strftime(make_timestamp(r.unix_ts * 1000000), '%Y') END AS utc_year,
          a.gmt_offset, a.dst_offset
   FROM readings r JOIN air_devices a ON r.device_token = a.device_token
 ),
@@ -310,9 +310,9 @@ loc0 AS (
 ),
 loc AS (
   SELECT device_id, account_id, device_token, unix_ts, particles, temperature, humidity, local_epoch,
-         to_timestamp(local_epoch) AS local_ts,
-         strftime(to_timestamp(local_epoch), '%Y%m%d') AS local_date,
-         strftime(to_timestamp(local_epoch), '%H') AS local_hour
+         make_timestamp(local_epoch * 1000000) AS local_ts,
+         strftime(make_timestamp(local_epoch * 1000000), '%Y%m%d') AS local_date,
+         strftime(make_timestamp(local_epoch * 1000000), '%H') AS local_hour
   FROM loc0
 ),
 hourly AS (
@@ -372,5 +372,5 @@ SELECT device_token || '_' || CAST(unix_ts AS VARCHAR) AS device_key, device_tok
        coalesce(CAST(particles AS VARCHAR), '0.0') AS particles,
        coalesce(CAST(temperature AS VARCHAR), '0.0') AS temperature,
        coalesce(CAST(humidity AS VARCHAR), '0.0') AS humidity,
-       CASE WHEN unix_ts <= 253402300799 THEN strftime(to_timestamp(unix_ts), '%Y') END AS utc_year
+       CASE WHEN unix_ts <= 253402300799 THEN strftime(make_timestamp(unix_ts * 1000000), '%Y') END AS utc_year
 FROM readings"""
