@@ -77,6 +77,31 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         "n_records")
 
 
+def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attempt: str,
+                       fresh: DataFrame, enriched: DataFrame, local: DataFrame) -> None:
+    """Quarantine, archive, unlocalised readings, touched hours, latest
+    readings and (last) the offsets of one batch attempt."""
+    store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
+    store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
+    unlocalised = enriched.join(local.select(*tm.READING_COLUMNS), list(tm.READING_COLUMNS), "left_anti") \
+        .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
+    store.write("unlocalised", unlocalised, batch_id, attempt)
+    mine = store.read_attempt("partials", batch_id, attempt)
+    # Only the local dates this batch touched can change; the dates of one
+    # batch are few, and stored partials are clustered by date.
+    dates = [r[0] for r in mine.select("local_date").distinct().collect()]
+    earlier = store.read("partials", before=batch_id)
+    if earlier is not None:
+        earlier = earlier.where(F.col("local_date").isin(dates)).drop("batch_id")
+    history = mine if earlier is None else earlier.unionByName(mine)
+    merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
+    store.write("emitted", merged, batch_id, attempt)
+    previous = store.latest("latest", before=batch_id)
+    kept = upsert_keep_ties(previous, tm.latest_reading(local), ["device_id", "account_id"], "unix_ts")
+    store.write("latest", kept, batch_id, attempt)
+    store.write("offsets", offset_ranges(batch), batch_id, attempt)
+
+
 def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int,
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
     """Merge one batch of raw messages into the store, as one committed attempt."""
@@ -86,27 +111,16 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
     enriched = tm.enrich(fresh, registry)
     active, _ = tm.route(enriched)
     local = tm.localize(active, calendar)
-    store.write("partials", partial_totals(local), batch_id, attempt, sort_by=("local_date",))
-    if all_sinks:
-        store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
-        store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
-        unlocalised = enriched.join(local.select(*tm.READING_COLUMNS), list(tm.READING_COLUMNS), "left_anti") \
-            .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
-        store.write("unlocalised", unlocalised, batch_id, attempt)
-        mine = store.read_attempt("partials", batch_id, attempt)
-        # Only the local dates this batch touched can change; the dates of one
-        # batch are few, and stored partials are clustered by date.
-        dates = [r[0] for r in mine.select("local_date").distinct().collect()]
-        earlier = store.read("partials", before=batch_id)
-        if earlier is not None:
-            earlier = earlier.where(F.col("local_date").isin(dates)).drop("batch_id")
-        history = mine if earlier is None else earlier.unionByName(mine)
-        merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
-        store.write("emitted", merged, batch_id, attempt)
-        previous = store.latest("latest", before=batch_id)
-        kept = upsert_keep_ties(previous, tm.latest_reading(local), ["device_id", "account_id"], "unix_ts")
-        store.write("latest", kept, batch_id, attempt)
-        store.write("offsets", offset_ranges(batch), batch_id, attempt)
+    if all_sinks:  # several sinks below reuse these; keep them for this batch only
+        enriched, local = enriched.persist(), local.persist()
+    try:
+        store.write("partials", partial_totals(local), batch_id, attempt, sort_by=("local_date",))
+        if all_sinks:
+            _write_other_sinks(store, batch, batch_id, attempt, fresh, enriched, local)
+    finally:
+        if all_sinks:
+            local.unpersist()
+            enriched.unpersist()
     store.commit(batch_id, attempt)
 
 
