@@ -9,7 +9,7 @@ from sluice.plans import notes as nt
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
 from sluice.sources.tables import read_table
-from sluice.streaming.sensor import running_counts_job
+from sluice.streaming.runner import running_counts_job
 
 
 def _stream(spark: SparkSession, root: str, source_dir, max_files_per_trigger, glob) -> DataFrame:

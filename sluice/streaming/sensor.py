@@ -17,13 +17,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.epoch import instant_date
-from sluice.functions.epoch import utc_date
+from sluice.functions.epoch import instant_date, utc_date
 from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_newest
 from sluice.plans import sensor as sn
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
 from sluice.sources.tables import read_table
+from sluice.streaming.runner import running_counts_job
 
 READINGS_COLUMNS = ("filter_id", "reading_ts", "temperature", "pressure", "reading_date")
 
@@ -113,28 +113,6 @@ def sensor_offset_audit_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ running counts
 
-def running_counts_job(spark: SparkSession, stream: DataFrame, key_cols, out_dir: str,
-                       count_name: str = "count") -> DataFrame:
-    """Keep a complete per-key count table, replaced after every micro-batch.
-
-    The running aggregate lives in the checkpointed state store; each batch
-    writes the complete result into its own folder and the table is the
-    newest one, so a reader never sees a half-written table.
-    """
-    counts = stream.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_name))
-    store = BatchStore(spark, out_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        attempt = store.new_attempt()
-        store.write("snapshots", batch, batch_id, attempt)
-        store.commit(batch_id, attempt)
-
-    (counts.writeStream.outputMode("complete").foreachBatch(publish)
-     .option("checkpointLocation", store.path("_checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return store.latest("snapshots")
-
-
 def sensor_key_counts_job(spark: SparkSession, root: str, out_dir: str | None = None,
                           source_dir: str | None = None, max_files_per_trigger: int | None = None,
                           glob: str | None = None) -> DataFrame:
