@@ -14,6 +14,7 @@ they read.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -73,9 +74,9 @@ class BatchStore:
     def commit(self, batch_ids, attempt: str) -> None:
         """Make ``attempt`` the visible output of the given batches."""
         ids = [batch_ids] if isinstance(batch_ids, int) else list(batch_ids)
-        rows = [(int(b), attempt) for b in ids]
-        self.spark.createDataFrame(rows, "batch_id bigint, attempt string") \
-            .withColumn("committed_at", F.current_timestamp()) \
+        stamp = time.time_ns()
+        rows = [(int(b), attempt, stamp) for b in ids]
+        self.spark.createDataFrame(rows, "batch_id bigint, attempt string, committed_ns bigint") \
             .write.mode("append").parquet(self.path("_commits"))
 
     def committed(self) -> DataFrame | None:
@@ -83,7 +84,7 @@ class BatchStore:
         if not path_exists(self.spark, self.path("_commits")):
             return None
         log = self.spark.read.parquet(self.path("_commits"))
-        return log.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+        return log.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
     def _raw(self, table: str) -> DataFrame | None:
         if not path_exists(self.spark, self.path(table)):
