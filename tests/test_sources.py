@@ -97,3 +97,23 @@ def test_run_sql_and_from_rows(spark):
     out = src.run_sql(spark, "SELECT count(*) AS n FROM t WHERE a > :x", {"x": 1},
                       t=src.from_rows(spark, [(1,), (2,), (3,)], "a int"))
     assert out.first().n == 2
+
+
+def test_views_schemas_and_multiline_json(spark):
+    d = _tmp()
+    with open(os.path.join(d, "cars.json"), "w") as fh:
+        fh.write('[{"itemNo": 1, "name": "a",\n  "speed": 10},\n {"itemNo": 2, "name": "b", "speed": 30}]')
+    multi = src.read_json_multiline(spark, d, "itemNo long, name string, speed long")
+    assert sorted(r.itemNo for r in multi.collect()) == [1, 2]
+    view = src.file_view(spark, "cars_view", "json", os.path.join(d, "cars.json"))
+    assert view.count() >= 1 and spark.sql("SELECT count(*) AS n FROM cars_view").first().n == view.count()
+    s = _tmp()
+    with open(os.path.join(s, "schema.json"), "w") as fh:
+        fh.write(src.T.StructType.fromDDL("itemNo long, name string").json())
+    schema = src.load_schema_file(spark, os.path.join(s, "schema.json"))
+    assert schema.fieldNames() == ["itemNo", "name"]
+    c = _tmp()
+    with open(os.path.join(c, "t.tsv"), "w") as fh:
+        fh.write("1\tx\n2\ty\n")
+    named = src.read_delimited(spark, c, sep="\t", names=["id", "label"], infer=True)
+    assert named.columns == ["id", "label"] and named.schema["id"].dataType.typeName() == "integer"
