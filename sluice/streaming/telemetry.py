@@ -215,13 +215,14 @@ def incremental_hourly_rollup_query(spark: SparkSession, root: str) -> DataFrame
 
 def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None) -> BatchStore:
+                         glob: str | None = None, all_sinks: bool = True) -> BatchStore:
     """Run the streaming ingest until the source is drained (restartable).
 
     ``root`` holds the registry and calendar; ``source_dir`` (default ``root``)
     holds the ``air_feed.parquet`` files to stream. The registry is re-read in
     every batch. The checkpoint lives in the state folder, so starting again
-    with the same ``state_dir`` resumes after the last committed batch.
+    with the same ``state_dir`` resumes after the last committed batch. With
+    ``all_sinks=False`` only the readings and rollup partials are kept.
     """
     store = air_store(spark, state_dir or new_run_dir(spark, "telemetry_ingest"))
     feed_schema = read_table(spark, root, "air_feed").schema
@@ -232,7 +233,7 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
         calendar = read_table(spark, root, "dst_calendar")
         batch.persist()
         try:
-            merge_air_batch(spark, store, batch, batch_id, registry, calendar, all_sinks=True)
+            merge_air_batch(spark, store, batch, batch_id, registry, calendar, all_sinks=all_sinks)
         finally:
             batch.unpersist()
 
@@ -248,10 +249,10 @@ def telemetry_ingest_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def telemetry_daily_rollup_query(spark: SparkSession, root: str) -> DataFrame:
-    """Daily averages as kept by the streaming ingest's state."""
-    return daily_table(spark, telemetry_ingest_job(spark, root))
+    """Daily averages as kept by the streaming ingest's state (rollup-only run)."""
+    return daily_table(spark, telemetry_ingest_job(spark, root, all_sinks=False))
 
 
 def telemetry_monthly_rollup_query(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly averages as kept by the streaming ingest's state."""
-    return monthly_table(spark, telemetry_ingest_job(spark, root))
+    """Monthly averages as kept by the streaming ingest's state (rollup-only run)."""
+    return monthly_table(spark, telemetry_ingest_job(spark, root, all_sinks=False))
