@@ -178,7 +178,7 @@ def upsert_snapshot(store: BatchStore, table: str, updates: DataFrame, merge) ->
     attempt = store.new_attempt()
     store.write(table, merge(previous, updates), batch_id, attempt)
     store.commit(batch_id, attempt)
-    return store.latest(table)
+    return store.read_attempt(table, batch_id, attempt)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
