@@ -43,7 +43,7 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
-    Rule("key_block", "-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\\s]*"),
+    Rule("key_block", "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\\s+[A-Za-z0-9+/=]{24,})*"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
