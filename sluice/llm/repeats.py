@@ -150,19 +150,22 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes that stay) and the removed byte spans."""
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).select(
-        "*", F.xxhash64("doc_id", "text").alias("row_a"), F.hash("doc_id", "text").alias("row_b"))
+        "*", F.coalesce("doc_id", F.lit(-1)).alias("row_a"), F.hash("text").alias("row_b"))
     found = _write(docs.select(*ROW, "text").mapInArrow(_find_runs, "row_a bigint, row_b int, digit bigint, whole bigint, first int, last int"), "repeat-runs")
 
-    wholes = found.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*ROW, "first")).alias("chosen"))
+    place = F.xxhash64(*ROW, "first")
+    wholes = found.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
     digits = wholes.groupBy("digit").agg(F.sum("n").alias("suffixes"), (F.min("n") == 1).alias("differ")).where("suffixes > 1").drop("suffixes")
-    shared = _write(found.join(wholes.join(digits, "digit"), ["digit", "whole"]), "repeat-shared")
-    opened = shared.where(F.col("differ") & ((F.col("n") == 1) | (F.col("chosen") == F.struct(*ROW, "first"))))
+    again, opens = F.col("n") > 1, F.col("differ") & ((F.col("n") == 1) | (F.col("chosen") == place))
+    shared = _write(found.join(wholes.join(digits, "digit"), ["digit", "whole"]).where(again | opens)
+                    .select(*ROW, "first", "last", again.alias("again"), opens.alias("opens")), "repeat-shared")
+    opened = shared.where("opens")
     ranges = F.collect_list(F.struct("first", "last")).alias("ranges")  # bounded by the length of one text
     windows = _write(docs.select(*ROW, "text").join(opened.groupBy(*ROW).agg(ranges), ROW)
                      .mapInArrow(_open_runs, "row_a bigint, row_b int, window bigint, first int"), "repeat-windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.join(again, "window", "left_semi").select(*ROW, "first", F.col("first").alias("last"))
-    spans = shared.where("n > 1").select(*ROW, "first", "last").union(single).groupBy(*ROW).agg(ranges)
+    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    single = windows.join(twice, "window", "left_semi").select(*ROW, "first", F.col("first").alias("last"))
+    spans = shared.where("again").select(*ROW, "first", "last").union(single).groupBy(*ROW).agg(ranges)
     return docs.join(spans, ROW, "left").select("doc_id", "text", "ranges").mapInArrow(_cut, CUT)
 
 
