@@ -6,6 +6,10 @@ signature, so two permutations yield all coordinates. Six coordinates form a ban
 documents that share one of 50 keys are candidates, and candidates are linked only if
 their full sets agree. At a similarity of 0.75 a pair shares no key with a chance of 1 in 18,000.
 
+Before their full sets are read, candidates must be alike in size and in the last four bits
+of 256 coordinates. Unlike coordinates agree there once in 16 times, so most pairs below a
+similarity of 0.6 drop out, and a pair at 0.75 stays but for 1 in a million.
+
 Documents with equal sets are merged first. Candidates are then compared in two rounds:
 every member of a bucket with the smallest one, and after that only the pairs of a bucket
 that are not connected yet. A large group of near copies thus costs a comparison per
@@ -19,11 +23,11 @@ empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -35,6 +39,11 @@ from sluice.sources.tables import read_table
 PERCENT = 75
 BANDS, BAND_SIZE = 50, 6
 CIRCLE_BITS = 22
+#: Column (w, k) holds bit k of the coordinates 64 w to 64 w + 63.
+PLANES = [[f"bits_{w}_{k}" for k in range(4)] for w in range(4)]
+BITS = [c for word in PLANES for c in word]
+#: Of 256 coordinates, 60 differ in these bits on average at a similarity of 0.75, with a deviation of 6.8.
+MOST_UNLIKE = 94
 SLICE_BYTES = 2 << 20
 
 
@@ -90,10 +99,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate([[0], np.cumsum(mix(shingles + np.uint64(seed)))]).astype(np.uint64)
             at = np.concatenate([[0], np.cumsum(sizes)])
             sums.append(pa.array((ends[at[1:]] - ends[at[:-1]]).view(np.int64)))
-        keys = band_keys(signatures(shingles, sizes))
+        coordinates = signatures(shingles, sizes)
+        keys = band_keys(coordinates)
+        planes = [np.packbits((coordinates[:, :256] >> k & 1).astype(bool), axis=1).view(np.int64) for k in range(4)]
+        bits = [np.ascontiguousarray(planes[k][:, w]) for w in range(4) for k in range(4)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes.astype(np.int64)), *sums,
-                                          _lists(keys.ravel(), np.full(len(sizes), BANDS))],
-                                         names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                                          *map(pa.array, bits), _lists(keys.ravel(), np.full(len(sizes), BANDS))],
+                                         names=["doc_id", "n_shingles", "set_a", "set_b", *BITS, "keys"])
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +120,20 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _alike(a: str, b: str):
+    """Whether the rows named ``a`` and ``b`` can be similar enough, by size and bits."""
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differ = lambda c: F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))
+    unlike = sum((F.bit_count(reduce(Column.bitwiseOR, map(differ, word))) for word in PLANES), F.lit(0))
+    return (100 * F.least(x, y) >= PERCENT * F.greatest(x, y)) & (unlike <= MOST_UNLIKE)
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of (doc_id, text) rows whose full shingle sets are similar enough."""
     pairs = _write(pairs.distinct(), "near-pairs")
+    # The named documents grow with the corpus, so they are never broadcast.
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _write(docs.join(named, "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>"), "near-sets")
+    sets = _write(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>"), "near-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     either = F.size("a_set") + F.size("b_set") - F.col("common")
@@ -124,28 +145,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Per row: doc_id, n_shingles, component_id (smallest id linked with it, over any number
     of links) and kept, true for the one document of each component that stays."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = _write(docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"), "near-sketches")
+    sketches = _write(docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
+                                      + "".join(f"{c} bigint, " for c in BITS) + "keys array<bigint>"), "near-sketches")
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     bands = full.join(same, ["doc_id", "set_a", "set_b"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
     hubs = bands.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
     buckets = _write(bands.join(hubs, "key"), "near-buckets")
 
-    links = verified(buckets.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), docs)
+    short = full.join(same, ["doc_id", "set_a", "set_b"], "left_semi").select("doc_id", "n_shingles", *BITS)
+    stars = (buckets.where("hub < doc_id").select("hub", F.col("doc_id").alias("other")).distinct()
+             .join(short.alias("a"), F.col("hub") == F.col("a.doc_id")).join(short.alias("b"), F.col("other") == F.col("b.doc_id")))
+    links = verified(stars.where(_alike("a", "b")).select(F.col("hub").alias("a"), F.col("other").alias("b")), docs)
     groups = _write(connected_components(links), "near-groups")
     labelled = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    apart = _write(labelled.join(mixed, "key", "left_semi"), "near-apart")
+    apart = _write(labelled.join(mixed, "key", "left_semi").join(short, "doc_id"), "near-apart")
     a, b = apart.alias("a"), apart.alias("b")
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")))
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
+                  & _alike("a", "b"))
     more = verified(rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), docs)
     found = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_set = same.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("linked"))
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("linked")).otherwise(F.col("doc_id"))
-    return (sketches.drop("keys").join(by_set, ["set_a", "set_b"], "left").withColumn("component_id", component)
+    return (sketches.drop("keys", *BITS).join(by_set, ["set_a", "set_b"], "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
