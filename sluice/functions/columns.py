@@ -5,6 +5,8 @@ Each returns built-in Spark expressions (no Python per row).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def _col(c) -> Column:
 
 def split_to_columns(df: DataFrame, col: str, sep: str, names) -> DataFrame:
     """Split a text column into named columns, untrimmed; missing parts are NULL."""
-    parts = F.split(_col(col), sep, -1)
+    parts = F.split(_col(col), re.escape(sep), -1)
     return df.select("*", *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 

@@ -21,6 +21,12 @@ def _in_range(e: Column) -> Column:
     return e.isNotNull() & (e <= F.lit(MAX_EPOCH)) & (e >= F.lit(MIN_EPOCH))
 
 
+def utc_timestamp(epoch) -> Column:
+    """Timestamp of an epoch second; NULL outside years 1-9999."""
+    e = _col(epoch)
+    return F.when(_in_range(e), F.timestamp_seconds(e))
+
+
 def utc_date(epoch) -> Column:
     """DateType of an epoch second in UTC; NULL outside years 1-9999."""
     e = _col(epoch)

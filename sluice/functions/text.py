@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A decimal number that may also carry an exponent, such as '1e1' or '2.5E-3'.
-SCIENTIFIC_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SCIENTIFIC_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -35,16 +35,16 @@ def double_text(c) -> Column:
     digit after the point ('27.3', '5.0', '0.0001'); NULL stays NULL.
 
     Spark prints very small and very large doubles in exponent form ('1.0E-4');
-    those are expanded through a decimal and stripped of trailing zeros.
+    in those the point is moved by the exponent, so that no digit is lost.
     """
-    x = _col(c)
-    plain = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$", ".0")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(plain.contains("E") & expanded.isNotNull(), expanded) \
-        .otherwise(plain)
+    plain = _col(c).cast("string")
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(plain, "E", 1), "[-.]", ""), "(?<=.)0$", "")
+    power = F.substring_index(plain, "E", -1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.concat(sign, F.rpad(digits, power + 1, "0"), F.lit("."),
+                     F.when(F.length(digits) > power + 1, F.substr(digits, power + 2)).otherwise("0"))
+    return F.when(plain.contains("E"), F.when(power < 0, small).otherwise(whole)).otherwise(plain)
 
 
 def space_tokens(c) -> Column:

@@ -1,7 +1,7 @@
 """Pharmacy claim normalisation.
 
 Each claim row carries four JSON-array context columns. Every value is pulled
-out with ``from_json`` against a fixed schema and array higher-order functions,
+out with an exact parse against a fixed schema and array higher-order functions,
 so the whole normalisation is one projection inside whole-stage codegen: no
 Python per row and no shuffle except where rows of different claims meet
 (``best_claim_version`` and ``related_claim_lookup``).
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.messages import parse_array
 from sluice.functions.text import parse_scientific
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
@@ -62,13 +63,13 @@ def claim_rank(status="claim_status", seq="claim_seq") -> Column:
 
 
 def client_code(ctx="client_ctx", code: str = CLIENT_CONTEXT_CODE) -> Column:
-    arr = F.from_json(_col(ctx), CLIENT_CTX_SCHEMA)
+    arr = parse_array(ctx, CLIENT_CTX_SCHEMA)
     return last_match(arr, lambda e: e["contextCode"] == F.lit(code))["componentiD1"]
 
 
 def related_claim(ctx="related_ctx", reasons=RELATED_REASONS) -> Column:
     """Struct (related_claim_id, related_reason) of the last matching entry."""
-    arr = F.from_json(_col(ctx), RELATED_CTX_SCHEMA)
+    arr = parse_array(ctx, RELATED_CTX_SCHEMA)
     hit = last_match(arr, lambda e: e["relatedClaimReasonCode"].isin(*reasons))
     return F.struct(hit["identifierComponentId1"].alias("related_claim_id"),
                     hit["relatedClaimReasonCode"].alias("related_reason"))
@@ -77,7 +78,7 @@ def related_claim(ctx="related_ctx", reasons=RELATED_REASONS) -> Column:
 def member_details(ctx="member_ctx") -> Column:
     """Struct of carrier, account, group and member ids (CAGM, all '0' when no
     such entry) and the enterprise member and person ids. Codes ignore case."""
-    arr = F.from_json(_col(ctx), MEMBER_CTX_SCHEMA)
+    arr = parse_array(ctx, MEMBER_CTX_SCHEMA)
 
     def entry(code):
         return last_match(arr, lambda e: F.upper(e["contextCode"]) == F.lit(code))
@@ -100,7 +101,7 @@ def member_details(ctx="member_ctx") -> Column:
 
 def benefit_plans(ctx="plan_ctx", categories=None) -> Column:
     """Struct of plan codes per category; category codes are case-sensitive."""
-    arr = F.from_json(_col(ctx), PLAN_CTX_SCHEMA)
+    arr = parse_array(ctx, PLAN_CTX_SCHEMA)
     cats = categories or PLAN_CATEGORIES
 
     def plan(code):

@@ -66,13 +66,9 @@ def read_cells(spark: SparkSession, store_root: str, catalog: dict = DEVICE_CATA
 
 def account_device_map(devices: DataFrame) -> DataFrame:
     """Per account, a map token -> device id (greatest id for a repeated token)."""
-    per_token = devices.where(F.col("device_token").isNotNull()) \
-        .groupBy("account_id", "device_token").agg(F.max("device_id").alias("device_id"))
-    accounts = devices.select("account_id").distinct()
-    maps = per_token.groupBy("account_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("device_token", "device_id"))).alias("devices"))
-    return accounts.join(maps, "account_id", "left").select(
-        "account_id", F.coalesce("devices", F.create_map().cast("map<string,bigint>")).alias("devices")) \
+    per_token = devices.groupBy("account_id", "device_token").agg(F.max("device_id").alias("device_id"))
+    entry = F.when(F.col("device_token").isNotNull(), F.struct("device_token", "device_id"))  # NULL is not collected
+    return per_token.groupBy("account_id").agg(F.map_from_entries(F.collect_list(entry)).alias("devices")) \
         .withColumn("n_devices", F.size("devices").cast("bigint"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.epoch import (instant_date, utc_date_text, utc_hour_key, utc_hour_text,
+from sluice.functions.epoch import (utc_timestamp, instant_date, utc_date_text, utc_hour_key, utc_hour_text,
                                     utc_year_text, whole_seconds)
 from sluice.functions.messages import malformed_reason, parse_payload, well_formed_object
 from sluice.functions.text import double_text
@@ -123,7 +123,7 @@ def localize(active: DataFrame, calendar: DataFrame, carry=()) -> DataFrame:
         *carry, "device_id", "account_id", "device_token", "unix_ts", *MEASURES,
         local_epoch.alias("local_epoch")) \
         .select("*",
-                F.timestamp_seconds("local_epoch").alias("local_ts"),
+                utc_timestamp("local_epoch").alias("local_ts"),
                 utc_date_text("local_epoch").alias("local_date"),
                 utc_hour_text("local_epoch").alias("local_hour"))
 

@@ -16,14 +16,18 @@ from sluice.sources.tables import table_path
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, schema=None,
                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Stream the files of ``table`` in ``source_dir`` (those matching ``glob``,
-    default ``<table>.parquet``)."""
+    """Stream the table ``<table>.parquet`` in ``source_dir``, stored as one file or as a
+    folder of part files; with ``glob``, the files of ``source_dir`` that match it."""
     if schema is None:
         schema = spark.read.parquet(table_path(source_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{table}.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+    is_folder = not glob and path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(schema)
+    if not is_folder:
+        reader = reader.option("pathGlobFilter", glob or f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(table_path(source_dir, table) if is_folder else source_dir)
 
 
 def topic_stream(spark: SparkSession, servers: str, topics: str | None = None, pattern: str | None = None,

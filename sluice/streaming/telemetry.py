@@ -28,6 +28,9 @@ month.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +86,10 @@ def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attem
     readings and (last) the offsets of one batch attempt."""
     store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
     store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
-    unlocalised = enriched.join(local.select(*tm.READING_COLUMNS), list(tm.READING_COLUMNS), "left_anti") \
+    # Measures can be NULL, and a reading without a local date was not localised.
+    key, done = ("device_id", *tm.READING_COLUMNS), local.where(F.col("local_date").isNotNull()).alias("done")
+    same = reduce(and_, (F.col(f"e.{c}").eqNullSafe(F.col(f"done.{c}")) for c in key))
+    unlocalised = enriched.alias("e").join(done, same, "left_anti") \
         .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
     store.write("unlocalised", unlocalised, batch_id, attempt)
     mine = store.read_attempt("partials", batch_id, attempt)
