@@ -39,10 +39,14 @@ def medals_by_country(results: DataFrame, sport: str = "swimming", k: int = 20)
     return ranked(per, [F.col("medals").desc(), F.col("country").asc()], k, ["country", "medals"])
 
 
-def medal_totals(results: DataFrame, by: str) -> DataFrame:
-    """Medal totals per year or per country."""
-    return results.groupBy(by).agg(F.sum("gold").alias("gold"), F.sum("silver").alias("silver"),
-                                   F.sum("bronze").alias("bronze"), F.sum("total").alias("total"))
+def medal_totals(results: DataFrame) -> DataFrame:
+    """Total medals per year and per country over all sports, in one pass; results that
+    lack either are left out of both totals."""
+    known = results.where("year IS NOT NULL AND country IS NOT NULL")
+    members = F.array(F.struct(F.lit("year").alias("total_by"), F.col("year").cast("string").alias("member")),
+                      F.struct(F.lit("country").alias("total_by"), F.col("country").alias("member")))
+    return known.groupBy("year", "country").agg(F.sum("total").alias("n")).select("n", F.inline(members)) \
+        .groupBy("total_by", "member").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("medals"))
 
 
 def read_housing(spark: SparkSession, path: str) -> DataFrame:

@@ -135,6 +135,16 @@ def latest_reading(local: DataFrame) -> DataFrame:
         "device_id", "account_id", "device_token", "unix_ts", *MEASURES, "local_ts")
 
 
+def silent_devices(devices: DataFrame, local: DataFrame, recent_seconds: int = 3600) -> DataFrame:
+    """When each active device last reported, how long before the newest reading of all
+    devices that was, and whether it lies within ``recent_seconds`` of it."""
+    seen = materialize(devices.sparkSession, local.groupBy("device_id").agg(F.max("unix_ts").alias("seen")), "last_seen")
+    silent = F.lit(seen.agg(F.max("seen")).first()[0]).cast("bigint") - F.col("seen")
+    return devices.where("active_flag = 1").join(seen, "device_id", "left").select(
+        "device_id", "account_id", utc_timestamp("seen").alias("last_seen"), silent.alias("silent_seconds"),
+        F.coalesce(silent <= recent_seconds, F.lit(False)).alias("recent"))
+
+
 def hourly_totals(local: DataFrame) -> DataFrame:
     """Sum of non-NULL particles (0 when none) and counts per local hour."""
     return local.where(F.col("local_date").isNotNull()).groupBy(*HOURLY_KEY).agg(
@@ -246,6 +256,10 @@ def latest_reading_query(spark: SparkSession, root: str) -> DataFrame:
     return latest_reading_job(spark, root)
 
 
+def silent_devices_query(spark: SparkSession, root: str) -> DataFrame:
+    return silent_devices(read_table(spark, root, "air_devices"), localised(spark, root))
+
+
 def hourly_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return hourly_totals(localised(spark, root))
 

@@ -70,3 +70,13 @@ def test_localize_uses_dst_offset_and_drops_unknown_years(spark):
     assert ("t1", 1700000000) not in local and ("t1", 1772000000000) not in local
     inact = telemetry.inactive_readings(enriched, telemetry.localize(active, cal)).collect()
     assert {r.device_token for r in inact} == {"t3"}
+
+
+def test_silent_devices_include_the_last_hour_and_unheard_ones(spark):
+    devices = spark.createDataFrame([(1, 10, 1), (2, 10, 1), (3, 11, 1), (4, 11, 1), (5, 12, 0)],
+                                    "device_id bigint, account_id bigint, active_flag int")
+    local = spark.createDataFrame([(1, 7200), (1, 100), (1, 7200), (2, 3600), (3, 3599)], "device_id bigint, unix_ts bigint")
+    got = {r.device_id: (r.last_seen and r.last_seen.timestamp(), r.silent_seconds, r.recent)
+           for r in telemetry.silent_devices(devices, local).collect()}
+    assert got == {1: (7200, 0, True), 2: (3600, 3600, True), 3: (3599, 3601, False), 4: (None, None, False)}
+    assert {r.recent for r in telemetry.silent_devices(devices, local.limit(0)).collect()} == {False}
