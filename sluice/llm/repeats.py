@@ -63,7 +63,7 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with the same first digit: the digit, a hash of all covered bytes, first and last suffix."""
+    """Runs of suffixes with the same first digit: the digit, a hash of all covered bytes, the first suffix and their number."""
     digits = digit_hashes(data)
     windows, width = window_hashes(digits), DEPTH - DIGIT + 1
     least = sliding(np.minimum, digits, width)
@@ -79,23 +79,24 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
         first = np.repeat(first, parts) + np.repeat(longest, parts) * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
         sizes = np.diff(first, append=len(least))
     last = first + sizes - 1
-    return least[first].view(np.int64), mix(windows[first] + mix(windows[last] + sizes.astype(np.uint64))).view(np.int64), first, last
+    return least[first].view(np.int64), mix(windows[first] + mix(windows[last] + sizes.astype(np.uint64))).view(np.int64), first, sizes
 
 
 def removed_spans(ranges: list[dict]) -> list[tuple[int, int]]:
-    """Maximal runs of bytes that the windows of the ranges (first, last) cover."""
+    """Maximal runs of bytes that the windows of the ranges (first, size) cover."""
     out: list[tuple[int, int]] = []
-    for first, last in sorted((r["first"], r["last"]) for r in ranges):
+    for first, size in sorted((r["first"], r["size"]) for r in ranges):
+        end = first + size - 1 + DEPTH
         if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], last + DEPTH))
+            out[-1] = (out[-1][0], max(out[-1][1], end))
         else:
-            out.append((first, last + DEPTH))
+            out.append((first, end))
     return out
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -112,16 +113,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, data in _texts(batches):
         if len(data) >= DEPTH:
-            digit, whole, first, last = runs(data)
+            digit, whole, first, sizes = runs(data)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(first), row["row_a"])), pa.array(np.full(len(first), row["row_b"], np.int32)), pa.array(digit), pa.array(whole),
-                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], names=[*ROW, "digit", "whole", "first", "last"])
+                 pa.array(first.astype(np.int32)), pa.array(sizes.astype(np.int16))], names=[*ROW, "digit", "whole", "first", "size"])
 
 
 def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, data in _texts(batches):
         windows = window_hashes(digit_hashes(data))
-        at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1, dtype=np.int32) for r in row["ranges"]]))
+        at = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["size"], dtype=np.int32) for r in row["ranges"]]))
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["row_a"])), pa.array(np.full(len(at), row["row_b"], np.int32)),
                                           pa.array(windows[at].view(np.int64)), pa.array(at)], names=[*ROW, "window", "first"])
 
@@ -151,21 +152,21 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).select(
         "*", F.coalesce("doc_id", F.lit(-1)).alias("row_a"), F.hash("text").alias("row_b"))
-    found = _write(docs.select(*ROW, "text").mapInArrow(_find_runs, "row_a bigint, row_b int, digit bigint, whole bigint, first int, last int"), "repeat-runs")
+    found = _write(docs.select(*ROW, "text").mapInArrow(_find_runs, "row_a bigint, row_b int, digit bigint, whole bigint, first int, size smallint"), "repeat-runs")
 
     place = F.xxhash64(*ROW, "first")
     wholes = found.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
     digits = wholes.groupBy("digit").agg(F.sum("n").alias("suffixes"), (F.min("n") == 1).alias("differ")).where("suffixes > 1").drop("suffixes")
     again, opens = F.col("n") > 1, F.col("differ") & ((F.col("n") == 1) | (F.col("chosen") == place))
     shared = _write(found.join(wholes.join(digits, "digit"), ["digit", "whole"]).where(again | opens)
-                    .select(*ROW, "first", "last", again.alias("again"), opens.alias("opens")), "repeat-shared")
+                    .select(*ROW, "first", "size", again.alias("again"), opens.alias("opens")), "repeat-shared")
     opened = shared.where("opens")
-    ranges = F.collect_list(F.struct("first", "last")).alias("ranges")  # bounded by the length of one text
+    ranges = F.collect_list(F.struct("first", "size")).alias("ranges")  # bounded by the length of one text
     windows = _write(docs.select(*ROW, "text").join(opened.groupBy(*ROW).agg(ranges), ROW)
                      .mapInArrow(_open_runs, "row_a bigint, row_b int, window bigint, first int"), "repeat-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.join(twice, "window", "left_semi").select(*ROW, "first", F.col("first").alias("last"))
-    spans = shared.where("again").select(*ROW, "first", "last").union(single).groupBy(*ROW).agg(ranges)
+    single = windows.join(twice, "window", "left_semi").select(*ROW, "first", F.lit(1).cast("smallint").alias("size"))
+    spans = shared.where("again").select(*ROW, "first", "size").union(single).groupBy(*ROW).agg(ranges)
     return docs.join(spans, ROW, "left").select("doc_id", "text", "ranges").mapInArrow(_cut, CUT)
 
 
