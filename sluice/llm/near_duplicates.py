@@ -6,9 +6,9 @@ signature, so two permutations yield all coordinates. Six coordinates form a ban
 documents that share one of 50 keys are candidates, and candidates are linked only if
 their full sets agree. At a similarity of 0.75 a pair shares no key with a chance of 1 in 18,000.
 
-Before their full sets are read, candidates must be alike in size and in the last four bits
-of 256 coordinates. Unlike coordinates agree there once in 16 times, so most pairs below a
-similarity of 0.6 drop out, and a pair at 0.75 stays but for 1 in a million.
+Before their full sets are read, candidates must be alike in size and in the last bit of
+1,024 coordinates. Most pairs below a similarity of 0.67 drop out there, and a pair at 0.75
+stays but for 1 in 30,000.
 
 Documents with equal sets are merged first. Candidates are then compared in two rounds:
 every member of a bucket with the smallest one, and after that only the pairs of a bucket
@@ -23,11 +23,11 @@ empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -39,11 +39,11 @@ from sluice.sources.tables import read_table
 PERCENT = 75
 BANDS, BAND_SIZE = 50, 6
 CIRCLE_BITS = 22
-#: Column (w, k) holds bit k of the coordinates 64 w to 64 w + 63.
-PLANES = [[f"bits_{w}_{k}" for k in range(4)] for w in range(4)]
-BITS = [c for word in PLANES for c in word]
-#: Of 256 coordinates, 60 differ in these bits on average at a similarity of 0.75, with a deviation of 6.8.
-MOST_UNLIKE = 94
+COORDINATES = 1024
+#: Column w holds the last bits of the coordinates 64 w to 64 w + 63.
+BITS = [f"bits_{w}" for w in range(COORDINATES // 64)]
+#: At a similarity of 0.75, 128 coordinates differ in this bit on average, with a deviation of 10.6.
+MOST_UNLIKE = 170
 SLICE_BYTES = 2 << 20
 
 
@@ -51,8 +51,7 @@ SLICE_BYTES = 2 << 20
 def _shifted() -> np.ndarray:
     """Row p holds what the second permutation, shifted by 0, 1, 2 and so on, gives for place p."""
     order = np.random.default_rng(20).permutation(1 << CIRCLE_BITS).astype(np.int32)
-    size = BANDS * BAND_SIZE
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[:size]]), size)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[:COORDINATES]]), COORDINATES)
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -61,10 +60,10 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     places = (mix(shingles ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(64 - CIRCLE_BITS)).astype(np.int64)
     out = np.full((len(sizes), shifted.shape[1]), np.iinfo(np.int32).max, dtype=np.int32)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    for at in range(0, len(places), 1024):  # small enough to stay in the processor's cache
-        own = owner[at:at + 1024]
+    for at in range(0, len(places), 256):  # small enough to stay in the processor's cache
+        own = owner[at:at + 256]
         first = np.flatnonzero(np.diff(own, prepend=-1))
-        least = np.minimum.reduceat(shifted[places[at:at + 1024]], first, axis=0)
+        least = np.minimum.reduceat(shifted[places[at:at + 256]], first, axis=0)
         out[own[first]] = np.minimum(out[own[first]], least)
     return out
 
@@ -72,7 +71,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.zeros((len(coordinates), 1), np.uint64)
     for k in range(BAND_SIZE):
-        keys = mix(keys + coordinates[:, k::BAND_SIZE].astype(np.uint64))
+        keys = mix(keys + coordinates[:, k:BANDS * BAND_SIZE:BAND_SIZE].astype(np.uint64))
     return keys.view(np.int64)
 
 
@@ -101,8 +100,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums.append(pa.array((ends[at[1:]] - ends[at[:-1]]).view(np.int64)))
         coordinates = signatures(shingles, sizes)
         keys = band_keys(coordinates)
-        planes = [np.packbits((coordinates[:, :256] >> k & 1).astype(bool), axis=1).view(np.int64) for k in range(4)]
-        bits = [np.ascontiguousarray(planes[k][:, w]) for w in range(4) for k in range(4)]
+        bits = np.ascontiguousarray(np.packbits((coordinates & 1).astype(bool), axis=1).view(np.int64).T)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes.astype(np.int64)), *sums,
                                           *map(pa.array, bits), _lists(keys.ravel(), np.full(len(sizes), BANDS))],
                                          names=["doc_id", "n_shingles", "set_a", "set_b", *BITS, "keys"])
@@ -123,8 +121,7 @@ def _write(df: DataFrame, name: str) -> DataFrame:
 def _alike(a: str, b: str):
     """Whether the rows named ``a`` and ``b`` can be similar enough, by size and bits."""
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differ = lambda c: F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))
-    unlike = sum((F.bit_count(reduce(Column.bitwiseOR, map(differ, word))) for word in PLANES), F.lit(0))
+    unlike = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITS), F.lit(0))
     return (100 * F.least(x, y) >= PERCENT * F.greatest(x, y)) & (unlike <= MOST_UNLIKE)
 
 
@@ -161,10 +158,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    apart = _write(labelled.join(mixed, "key", "left_semi").join(short, "doc_id"), "near-apart")
+    # Pairs between components share only mixed buckets, so each pair is made in the first of these alone.
+    apart = _write(labelled.join(mixed, "key", "left_semi").groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys"))
+                   .join(short, "doc_id"), "near-apart").withColumn("key", F.explode("keys"))
     a, b = apart.alias("a"), apart.alias("b")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-                  & _alike("a", "b"))
+                  & _alike("a", "b") & (F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))))
     more = verified(rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), docs)
     found = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
