@@ -18,7 +18,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -103,7 +103,7 @@ class BatchStore:
         if before is not None:
             raw = raw.where(F.col("batch_id") < before)
             done = done.where(F.col("batch_id") < before)
-        return raw.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return raw.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def read_attempt(self, table: str, batch_id: int, attempt: str) -> DataFrame:
         """This attempt's own rows of ``table`` (before it is committed)."""
@@ -158,13 +158,12 @@ def upsert_newest(current: DataFrame | None, updates: DataFrame, keys, order: Co
 
 def upsert_keep_ties(current: DataFrame | None, updates: DataFrame, keys, order_col: str) -> DataFrame:
     """Keyed upsert that keeps every row at the greatest ``order_col`` of its
-    key (ties kept), over the stored rows and the updates. The per-key maximum
-    is a grouped aggregate joined back on (key, value), so a hot key is never
-    sorted in one task."""
+    key (ties kept), over the stored rows and the updates. Spark applies the
+    rank in every task before the shuffle, so a hot key sends on a few rows."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows = updates if current is None else current.unionByName(updates)
-    newest = rows.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return rows.join(newest, [*keys, order_col], "left_semi").select(*updates.columns).distinct()
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").select(*updates.columns).distinct()
 
 
 def upsert_snapshot(store: BatchStore, table: str, updates: DataFrame, merge) -> DataFrame:

@@ -13,14 +13,13 @@ Scale notes
   that the join is shuffled and adaptive execution splits a hot token's
   partition over several tasks.
 * The daylight-saving calendar has one row per year and is always broadcast.
-* "Latest per device" uses a grouped max joined back on (device, epoch) rather
-  than a window, so a device holding a third of all readings is not sorted in
-  one task.
+* "Latest per device" keeps rank 1, which Spark applies in every task before the
+  shuffle, so a device holding a third of all readings sends on a few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,8 +129,8 @@ def localize(active: DataFrame, calendar: DataFrame, carry=()) -> DataFrame:
 
 def latest_reading(local: DataFrame) -> DataFrame:
     """Every reading at the greatest epoch of its (device, account); ties kept."""
-    newest = local.groupBy("device_id", "account_id").agg(F.max("unix_ts").alias("unix_ts"))
-    return local.join(newest, ["device_id", "account_id", "unix_ts"], "left_semi").select(
+    newest_first = Window.partitionBy("device_id", "account_id").orderBy(F.col("unix_ts").desc())
+    return local.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").select(
         "device_id", "account_id", "device_token", "unix_ts", *MEASURES, "local_ts")
 
 
@@ -246,9 +245,7 @@ def latest_reading_job(spark: SparkSession, root: str, table_dir: str | None = N
     """Upsert the newest readings into the latest-reading table (a snapshot
     per run under ``table_dir``), keyed by device and account, ties kept."""
     store = BatchStore(spark, table_dir or new_run_dir(spark, "latest_reading"))
-    # The localised readings feed both sides of the semi join; write them once.
-    newest = latest_reading(materialize(spark, localised(spark, root), "localised"))
-    return upsert_snapshot(store, "latest", newest,
+    return upsert_snapshot(store, "latest", latest_reading(localised(spark, root)),
                            lambda prev, new: upsert_keep_ties(prev, new, ["device_id", "account_id"], "unix_ts"))
 
 

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.sources.tables import table_path
 
 
+#: Files in one micro-batch unless the caller sets another number, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, source_dir: str, table: str, schema=None,
                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Stream the table ``<table>.parquet`` in ``source_dir``, stored as one file or as a
@@ -25,8 +29,7 @@ def table_stream(spark: SparkSession, source_dir: str, table: str, schema=None,
     reader = spark.readStream.schema(schema)
     if not is_folder:
         reader = reader.option("pathGlobFilter", glob or f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(table_path(source_dir, table) if is_folder else source_dir)
 
 

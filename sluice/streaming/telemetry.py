@@ -31,7 +31,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_keep_ties
@@ -41,6 +41,7 @@ from sluice.sources.streams import table_stream
 from sluice.sources.tables import read_table
 
 PARTIAL_KEY = ("device_id", "local_date", "local_hour")
+LAST_EPOCH = 253402300799  # 9999-12-31 23:59:59 UTC
 
 
 def air_store(spark: SparkSession, root: str) -> BatchStore:
@@ -49,8 +50,9 @@ def air_store(spark: SparkSession, root: str) -> BatchStore:
 
 def reading_day():
     """Epoch day number of a stored reading; stored readings are sorted by it so
-    that history checks skip row groups of other days."""
-    return F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint")
+    that history checks skip row groups of other days. Epochs after the year 9999,
+    such as milliseconds, have none, so a batch never spans more days than the calendar."""
+    return F.when(F.col("unix_ts") <= LAST_EPOCH, F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint"))
 
 
 def new_readings(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -69,29 +71,31 @@ def partial_totals(local: DataFrame) -> DataFrame:
         F.count("particles").alias("n_valued"))
 
 
+def device_key():
+    return F.concat_ws("_", F.col("device_id").cast("string"), "local_date", "local_hour").alias("device_key")
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Stored hourly averages from all batch partials."""
     merged = partials.groupBy(*PARTIAL_KEY).agg(
         F.sum("total_particles").alias("total"), F.sum("n_records").alias("n_records"))
     return merged.select(
-        F.concat_ws("_", F.col("device_id").cast("string"), "local_date", "local_hour").alias("device_key"),
-        "device_id", "local_date", "local_hour",
+        device_key(), "device_id", "local_date", "local_hour",
         (F.col("total") / F.col("n_records")).alias("avg_particles"),
         "n_records")
 
 
-def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attempt: str,
-                       fresh: DataFrame, enriched: DataFrame, local: DataFrame) -> None:
-    """Quarantine, archive, unlocalised readings, touched hours, latest
-    readings and (last) the offsets of one batch attempt."""
-    store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
-    store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
-    # Measures can be NULL, and a reading without a local date was not localised.
-    key, done = ("device_id", *tm.READING_COLUMNS), local.where(F.col("local_date").isNotNull()).alias("done")
-    same = reduce(and_, (F.col(f"e.{c}").eqNullSafe(F.col(f"done.{c}")) for c in key))
-    unlocalised = enriched.alias("e").join(done, same, "left_anti") \
-        .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
-    store.write("unlocalised", unlocalised, batch_id, attempt)
+def touched_hours(partials: DataFrame) -> DataFrame:
+    """For every batch, its hours with the averages stored after it, from the partials of all batches."""
+    so_far = Window.partitionBy(*PARTIAL_KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    sums = partials.select("batch_id", *PARTIAL_KEY, F.sum("total_particles").over(so_far).alias("total"),
+                           F.sum("n_records").over(so_far).alias("n_records"))
+    return sums.select("batch_id", device_key(), *PARTIAL_KEY, (F.col("total") / F.col("n_records")).alias("avg_particles"),
+                       "n_records")
+
+
+def _write_touched_hours(store: BatchStore, batch_id: int, attempt: str) -> None:
+    """The hours a batch touched, with their averages after it."""
     mine = store.read_attempt("partials", batch_id, attempt)
     # Only the local dates this batch touched can change; the dates of one
     # batch are few, and stored partials are clustered by date.
@@ -102,6 +106,20 @@ def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attem
     history = mine if earlier is None else earlier.unionByName(mine)
     merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
     store.write("emitted", merged, batch_id, attempt)
+
+
+def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attempt: str,
+                       fresh: DataFrame, enriched: DataFrame, local: DataFrame) -> None:
+    """Quarantine, archive, unlocalised readings, latest readings and (last)
+    the offsets of one batch attempt."""
+    store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
+    store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
+    # Measures can be NULL, and a reading without a local date was not localised.
+    key, done = ("device_id", *tm.READING_COLUMNS), local.where(F.col("local_date").isNotNull()).alias("done")
+    same = reduce(and_, (F.col(f"e.{c}").eqNullSafe(F.col(f"done.{c}")) for c in key))
+    unlocalised = enriched.alias("e").join(done, same, "left_anti") \
+        .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
+    store.write("unlocalised", unlocalised, batch_id, attempt)
     previous = store.latest("latest", before=batch_id)
     kept = upsert_keep_ties(previous, tm.latest_reading(local), ["device_id", "account_id"], "unix_ts")
     store.write("latest", kept, batch_id, attempt)
@@ -121,6 +139,7 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
         enriched, local = enriched.persist(), local.persist()
     try:
         store.write("partials", partial_totals(local), batch_id, attempt, sort_by=("local_date",))
+        _write_touched_hours(store, batch_id, attempt)
         if all_sinks:
             _write_other_sinks(store, batch, batch_id, attempt, fresh, enriched, local)
     finally:
@@ -186,6 +205,8 @@ def backfill_air_batches(spark: SparkSession, store: BatchStore, feed: DataFrame
         F.count(F.lit(1)).alias("n_records"),
         F.count("particles").alias("n_valued"))
     store.write_all("partials", partials, attempt, sort_by=("local_date",))
+    written = spark.read.parquet(store.path("partials")).where(F.col("attempt").cast("string") == attempt)
+    store.write_all("emitted", touched_hours(written), attempt)
     batches = [r[0] for r in stored.select("batch_id").distinct().collect()]
     store.commit(batches, attempt)
 
@@ -228,7 +249,7 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
     holds the ``air_feed.parquet`` files to stream. The registry is re-read in
     every batch. The checkpoint lives in the state folder, so starting again
     with the same ``state_dir`` resumes after the last committed batch. With
-    ``all_sinks=False`` only the readings and rollup partials are kept.
+    ``all_sinks=False`` only the readings, rollup partials and touched hours are kept.
     """
     store = air_store(spark, state_dir or new_run_dir(spark, "telemetry_ingest"))
     feed_schema = read_table(spark, root, "air_feed").schema

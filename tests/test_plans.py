@@ -37,6 +37,12 @@ def test_newest_five_limited_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_latest_reading_scans_once_and_is_limited_before_shuffle(spark, sf0001):
+    plan = _plan(telemetry.latest_reading(telemetry.localised(spark, sf0001)))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("air_feed.parquet") == 1
+
+
 def test_calendar_is_broadcast(spark, sf0001):
     plan = _plan(telemetry.localize_readings_query(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "dst_start_ts" in plan

@@ -29,6 +29,23 @@ def test_backfill_state_equals_one_by_one(spark, sf0001):
     assert_same(pa, pb.toPandas())
 
 
+def test_each_batch_emits_its_touched_hours(spark, sf0001):
+    states = [tempfile.mkdtemp(prefix="hours-") for _ in range(2)]
+    for state_dir, one_by_one in zip(states, (False, True)):
+        st.incremental_hourly_rollup_job(spark, sf0001, state_dir=state_dir, one_by_one=one_by_one)
+    at_once, in_turn = (st.air_store(spark, s).read("emitted") for s in states)
+    assert_same(at_once, in_turn.select(*at_once.columns).toPandas())
+
+
+def test_touched_hours_hold_the_average_so_far(spark):
+    partials = spark.createDataFrame([(1, 7, "2025-01-01", "00", 10.0, 2, 2), (1, 7, "2025-01-01", "01", 5.0, 1, 1),
+                                      (3, 7, "2025-01-01", "00", 20.0, 1, 1)],
+                                     "batch_id bigint, device_id bigint, local_date string, local_hour string, "
+                                     "total_particles double, n_records bigint, n_valued bigint")
+    got = {(r.batch_id, r.device_key): (r.avg_particles, r.n_records) for r in st.touched_hours(partials).collect()}
+    assert got == {(1, "7_2025-01-01_00"): (5.0, 2), (1, "7_2025-01-01_01"): (5.0, 1), (3, "7_2025-01-01_00"): (10.0, 3)}
+
+
 def test_rerun_batch_changes_nothing(spark, sf0001):
     state = st.air_store(spark, tempfile.mkdtemp(prefix="air-state-"))
     feed = spark.read.parquet(f"{sf0001}/air_feed.parquet")
