@@ -8,9 +8,11 @@ the end every sequence shrinks to the shortest permitted length that holds its c
 The cost of a sequence is a fixed part, a part per token and a part per pair of tokens
 (attention), so neither very short nor very long sequences are opened without need.
 
-Length is counted in words (runs without ASCII white space) plus one end mark per
-document. Documents above the longest permitted length are cut at word borders into
-pieces that give the text back when joined.
+Length is the number of token ids that the tokenizer gives, plus one end mark per
+document. Documents above the longest permitted length are cut at white space into
+pieces that give the text back when joined; a word that alone exceeds it, as in scripts
+without spaces, is cut between its tokens. Each piece has the length it has when encoded
+on its own.
 
 Defined cases: null and empty texts take one place, the end mark; repeated ids and rows
 are all packed; ties go by key; an empty table gives no sequences; other columns pass
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.llm.text_batches import text_slices
+from sluice.llm.token_file import CorpusEncoder, corpus_encoder, default_tokenizer
 from sluice.sources.tables import read_table
 
 LENGTHS = (1024, 2048, 4096, 8192)
@@ -40,28 +44,54 @@ def sequence_cost(length: int, fixed: float = 256.0, per_pair: float = 1 / 65536
     return fixed + length + per_pair * length * length
 
 
-def cut_text(text: str, longest: int) -> list[tuple[str, int]]:
+def cut_word(word: str, longest: int, encoder: CorpusEncoder) -> list[tuple[str, int]]:
+    """Parts of a word that holds more than ``longest`` tokens, and their lengths."""
+    parts = []
+    while word:
+        end = 4 * longest
+        while len((coded := encoder.tokenizer.encode(word[:end], add_special_tokens=False)).ids) <= longest and end < len(word):
+            end *= 2
+        end = min(end, len(word))
+        while len(coded.ids) > longest and end > 1:  # a cut may change the tokens before it
+            end = max(coded.offsets[longest][0], 1)
+            coded = encoder.tokenizer.encode(word[:end], add_special_tokens=False)
+        parts.append((word[:end], len(coded.ids)))
+        word = word[end:]
+    return parts
+
+
+def cut_text(text: str, longest: int, encoder: CorpusEncoder) -> list[tuple[str, int]]:
     """Pieces of ``text`` and their lengths; the last one holds the end mark."""
-    n = len(text.encode("utf-8", "surrogatepass").split())
-    if n < longest:
-        return [(text, n + 1)]
-    starts = [m.start() for m in WORD.finditer(text)]
-    borders = [0, *starts[longest::longest], len(text)]
-    pieces = [(text[a:b], longest) for a, b in zip(borders, borders[1:], strict=False)]
-    held = n - longest * (len(pieces) - 1)
-    if held == longest:  # no room for the end mark
-        return [*pieces, ("", 1)]
-    return [*pieces[:-1], (pieces[-1][0], held + 1)]
-
-
-def text_pieces(docs: DataFrame, text_col: str = "text", longest: int = max(LENGTHS), keep_text: bool = True) -> DataFrame:
+    words = list(pairwise([*(m.start() for m in WORD.finditer(text)), len(text)]))
+    sizes = encoder.count(pa.array([text[a:b] for a, b in words], pa.string())).tolist()
+    pieces, first, held = [], 0, 0
+    for (start, end), n in zip(words, sizes, strict=True):
+        if held and held + n > longest:
+            pieces.append((text[first:start], held))
+            first, held = start, 0
+        if n > longest:
+            *full, (rest, n) = cut_word(text[first:end], longest, encoder)
+            pieces += full
+            first = end - len(rest)
+        held += n
+    if held >= longest:  # no room for the end mark
+        return [*pieces, (text[first:], held), ("", 1)]
+    return [*pieces, (text[first:], held + 1)]
+
+
+def text_pieces(docs: DataFrame, text_col: str = "text", longest: int = max(LENGTHS), keep_text: bool = True,
+                tokenizer_path: str | None = None) -> DataFrame:
     """One row per piece: the columns of ``docs``, ``piece`` (from 0) and ``n_tokens``."""
+    tokenizer_path = tokenizer_path or default_tokenizer()
     docs = docs.drop("piece", "n_tokens")
     kept = [f for f in docs.schema if keep_text or f.name != text_col]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = corpus_encoder(tokenizer_path)
         for batch in text_slices(batches, text_col):
-            pieces = [cut_text(t, longest) for t in batch[text_col].to_pylist()]
+            lengths = encoder.count(batch[text_col]).tolist()
+            pieces = [[(t, n + 1)] if n < longest else cut_text(t, longest, encoder)
+                      for t, n in zip(batch[text_col].to_pylist(), lengths, strict=True)]
             sizes = np.array([len(p) for p in pieces])
             rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             flat = [p for each in pieces for p in each]

@@ -114,8 +114,8 @@ class CorpusEncoder:
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Token ids of every text (no nulls)."""
+    def _words(self, texts: pa.Array) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+        """The ids of each distinct word, the number of the word at every place, and the places where texts begin and end."""
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), WORD_BORDER, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -123,32 +123,53 @@ class CorpusEncoder:
             self.known.clear()
         new = [w for w in words if w not in self.known]
         self.known.update(zip(new, self._encode_all(new), strict=True))
-        found = [self.known[w] for w in words]
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return [self.known[w] for w in words], coded.indices.to_numpy(), borders
+
+    def _with_special(self, texts: pa.Array) -> Iterator[tuple[int, list[int]]]:
+        """Place and ids of the texts that hold a special string."""
+        for special in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                yield i, self._encode_all([texts[int(i)].as_py()])[0]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of token ids of every text (no nulls)."""
+        found, at, borders = self._words(texts)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        out = np.diff(np.concatenate([[0], np.cumsum(sizes[at])])[borders])
+        for i, ids in self._with_special(texts):
+            out[i] = len(ids)
+        return out
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of every text (no nulls)."""
+        found, at, borders = self._words(texts)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
         firsts = np.cumsum(sizes) - sizes
-        at = coded.indices.to_numpy()
         lengths = sizes[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = flat[np.repeat(firsts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
-        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         out = np.split(ids, ends[borders[1:-1]])
-        for special in self.special:
-            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
-                out[i] = np.array(self._encode_all([texts[int(i)].as_py()])[0], dtype=np.uint32)
+        for i, whole in self._with_special(texts):
+            out[i] = np.array(whole, dtype=np.uint32)
         return out
 
 
 _encoders: dict[str, CorpusEncoder] = {}
 
 
-def _encoder(path: str) -> CorpusEncoder:
+def corpus_encoder(path: str) -> CorpusEncoder:
     """One encoder per Python worker, so that words stay known from task to task."""
     if path not in _encoders:
         _encoders[path] = CorpusEncoder(path)
     return _encoders[path]
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                      text_col: str = "text", segment_tokens: int = 1 << 20) -> None:
     """Write the ids of all documents in ascending id order to the new folder ``path``.
@@ -156,7 +177,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     A segment is closed once it holds ``segment_tokens`` ids, always after a whole document.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = corpus_encoder(tokenizer_path), TaskContext.get().partitionId()
         number, start, doc_ids, held, size = 0, 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -220,7 +241,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
 def token_file_query(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write the token file of all documents and return its index, read back from it."""
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer_path = tokenizer_path or default_tokenizer()
     path = new_run_dir(spark, "token-file")
     write_token_file(read_table(spark, root, "documents"), path, tokenizer_path, end_id=2)
     return read_token_index(spark, path)

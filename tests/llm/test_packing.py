@@ -1,16 +1,48 @@
+import os
 import random
 
+import pytest
+
 from sluice.llm import packing
+from sluice.llm.token_file import CorpusEncoder
+
+
+@pytest.fixture(scope="module")
+def encoder():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return CorpusEncoder(os.path.join(folder, "word_bpe_49k.json"))
+
 
+def n_ids(encoder, text):
+    return len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
 
-def test_cut_text_joins_back():
+
+def test_cut_text_joins_back(encoder):
     rng = random.Random(1)
     for n in (0, 1, 6, 7, 8, 13, 14, 15, 16, 50):
         text = rng.choice(["", " ", "\n"]) + "".join(rng.choice("aé日") + rng.choice([" ", "\t \n"]) for _ in range(n))
-        pieces = packing.cut_text(text, 7)
+        pieces = packing.cut_text(text, 7, encoder)
         assert "".join(t for t, _ in pieces) == text
-        assert sum(k for _, k in pieces) == n + 1 and all(1 <= k <= 7 for _, k in pieces)
-        assert all(len(t.split()) == k for t, k in pieces[:-1])
+        assert sum(k for _, k in pieces) == n_ids(encoder, text) + 1 and all(1 <= k <= 7 for _, k in pieces)
+        assert all(n_ids(encoder, t) == k for t, k in pieces[:-1])
+
+
+def test_lengths_are_those_of_the_tokenizer(spark, encoder):
+    rng = random.Random(3)
+    letters = lambda alphabet, n: "".join(rng.choice(alphabet) for _ in range(n))
+    texts = ["Unquestionably, it's 12,345.67! " * 900, letters("天地玄黃宇宙洪荒日月", 30000), "see " + letters("abcXYZ019+/", 40000) + " there",
+             letters("etaoin", 9) + " <|endoftext|> x", "short", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = {}
+    for r in packing.text_pieces(docs).orderBy("doc_id", "piece").collect():
+        pieces.setdefault(r.doc_id, []).append((r.text, r.n_tokens))
+    for i, text in enumerate(texts):
+        assert "".join(t for t, _ in pieces[i]) == (text or "")
+        assert [k for _, k in pieces[i]] == [n_ids(encoder, t) + (t is pieces[i][-1][0]) for t, _ in pieces[i]]
+        assert max(k for _, k in pieces[i]) <= max(packing.LENGTHS)
+    assert all(len(pieces[i]) > 1 for i in range(3))
 
 
 def test_best_fit_takes_the_tightest_room():
