@@ -4,6 +4,8 @@ Every text gives two histograms, one of character classes and one of the most co
 words of several languages. The reference of a language is the sum over all documents
 marked as that language, wherein single bad documents vanish. A document is rejected
 if one of its histograms is far, by Jensen-Shannon distance, from every language's.
+Most words of any text are not common ones, so even a text without common words is only
+partly distant from a language; its distance is the measure of what is far in words.
 Texts under ``MIN_WORDS`` words say too little about a distribution and pass this rule.
 
 Before that, texts under 10 words fail, and texts of which over 20% of words lie in
@@ -39,7 +41,8 @@ COMMON_WORDS = {
 WORDS = {w: i for i, w in enumerate(sorted({w for words in COMMON_WORDS.values() for w in words.split()}))}
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-FARTHEST_CLASSES, FARTHEST_WORDS = 0.27, 0.45
+#: The limit for words is a share of the distance that a text without common words has.
+FARTHEST_CLASSES, FARTHEST_WORDS = 0.27, 0.85
 
 #: Classes of bytes: small letters, capitals, digits, white space, marks of a sentence, other ASCII,
 #: first bytes of two-, three- and four-byte characters. Later bytes of a character have no class.
@@ -95,6 +98,14 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((part(p) + part(q)) / 2, 0))
 
 
+def word_shares(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Distance of each row of word counts from ``reference``, as a share of that of a text without common words."""
+    without = np.zeros(len(reference))
+    without[-1] = 1
+    farthest = js_distance(without, reference)
+    return js_distance(counts, reference) / farthest if farthest else np.zeros(len(counts))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text", 2 << 20):
         texts = batch["text"].to_pylist()
@@ -136,21 +147,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     slim.mapInArrow(_measure, f"doc_id bigint, lang string, {base}, counts array<bigint>").write.parquet(path)
     measured = spark.read.parquet(path)
     known = list(references(measured).values())
+    classes, words = slice(0, N_CLASSES), slice(N_CLASSES, None)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             counts = batch["counts"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            far = [np.min([js_distance(counts[:, part], r[part]) for r in known] or [np.zeros(len(counts))], axis=0)
-                   for part in (slice(0, N_CLASSES), slice(N_CLASSES, None))]
+            far = [np.min([distance(counts[:, part], r[part]) for r in known] or [np.zeros(len(counts))], axis=0)
+                   for distance, part in ((js_distance, classes), (js_distance, words), (word_shares, words))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, far)],
-                                             names=[*batch.schema.names[:-1], "class_distance", "word_distance"])
+                                             names=[*batch.schema.names[:-1], "class_distance", "word_distance", "_word_share"])
 
-    judged = measured.drop("lang").mapInArrow(judge, f"doc_id bigint, {base}, class_distance double, word_distance double")
+    judged = measured.drop("lang").mapInArrow(judge, f"doc_id bigint, {base}, class_distance double, word_distance double, _word_share double")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    strange = (F.col("n_words") >= MIN_WORDS) & ((F.col("class_distance") > FARTHEST_CLASSES) | (F.col("word_distance") > FARTHEST_WORDS))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange)
+    strange = (F.col("n_words") >= MIN_WORDS) & ((F.col("class_distance") > FARTHEST_CLASSES) | (F.col("_word_share") > FARTHEST_WORDS))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange).drop("_word_share")
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:

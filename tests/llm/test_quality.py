@@ -39,6 +39,15 @@ def test_noise_is_far_from_every_language(spark):
     assert not got.pop(100) and all(got.values())
 
 
+def test_letters_without_common_words_are_far(spark):
+    rng = random.Random(7)
+    common = quality.COMMON_WORDS["en"].split()
+    text = lambda share: " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choice("etaoinshr") for _ in range(6)) for _ in range(300))
+    rows = [(i, text(0.25), "en") for i in range(40)] + [(100 + i, text(0), "en") for i in range(3)]  # the last three are made-up junk
+    got = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(kept == (i < 100) for i, kept in got.items())
+
+
 def test_distance_and_empty_table(spark):
     assert np.allclose(quality.js_distance(np.array([[1, 0], [2, 2]]), np.array([0, 5])), [1, 0.5579230452841438])
     assert quality.judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
