@@ -7,6 +7,8 @@ must agree in one block up to a quarter of the radius, so looking up near blocks
 none. Windows within the radius are then compared exactly, by the weighted similarity of
 their shingles (sum of smaller counts over sum of larger ones), and count from 0.75 on.
 Windows that share no shingle with any item have similarity 0 and get no fingerprint.
+An item that a text holds several times is reported for each passage: of windows that
+overlap by half or more, the most similar one counts.
 
 The items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents, so that
 what tasks receive stays bounded however many items there are.
@@ -18,6 +20,7 @@ other columns pass through, and ``leaks`` is replaced.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -72,6 +75,17 @@ class HammingIndex:
         return live[found], item
 
 
+def separate(windows: list[tuple[float, int]], size: int) -> list[tuple[float, int]]:
+    """Of windows (similarity, start) of ``size`` words, the best ones that overlap by less than half."""
+    taken, starts = [], []
+    for similarity, start in sorted(windows, key=lambda w: (-w[0], w[1])):
+        at = bisect_left(starts, start)
+        if all(2 * abs(start - s) > size for s in starts[max(at - 1, 0):at + 1]):
+            starts.insert(at, start)
+            taken.append((similarity, start))
+    return taken
+
+
 class Benchmark:
     """A block of items, ready for comparison with texts."""
 
@@ -96,29 +110,32 @@ class Benchmark:
         return at[np.isin(shingles[at], self.known)]
 
     def leaks(self, shingles: np.ndarray, shared: np.ndarray) -> list[dict]:
-        """The best window for every item that one text holds, given its shingles and the shared positions."""
-        sums, best = bit_sums(shingles), {}
+        """Every passage of an item that one text holds, given its shingles and the shared positions."""
+        sums, found = bit_sums(shingles), []
         for size, index in self.index.items():
             width = min(size, len(shingles))
             marks = np.zeros(len(shingles) + 1, dtype=np.int32)
             np.add.at(marks, np.maximum(shared - width + 1, 0), 1)
             np.add.at(marks, shared + 1, -1)
             starts = np.flatnonzero(np.cumsum(marks[:-1])[:len(shingles) - width + 1] > 0)
+            near = defaultdict(list)
             for at, item in zip(*index.search(fingerprints(sums, starts, width)), strict=True):
-                start, (item_id, weights) = int(starts[at]), self.items[size][item]
+                start, weights = int(starts[at]), self.items[size][item][1]
                 held: dict[int, int] = defaultdict(int)
                 for x in shingles[start:start + width].tolist():
                     held[x] += 1
                 common = sum(min(n, weights.get(x, 0)) for x, n in held.items())
                 similarity = common / (width + size - common)
-                if similarity >= SIMILARITY and similarity > best.get((size, item), (0.0,))[0]:
-                    best[size, item] = similarity, start, item_id
-        return [{"item_id": i, "start": s, "similarity": x} for x, s, i in sorted(best.values(), key=lambda b: (b[1], b[2] or 0))]
+                if similarity >= SIMILARITY:
+                    near[item].append((similarity, start))
+            for item, windows in near.items():
+                found += [(x, s, self.items[size][item][0]) for x, s in separate(windows, width + SHINGLE - 1)]
+        return [{"item_id": i, "start": s, "similarity": x} for x, s, i in sorted(found, key=lambda f: (f[1], f[2] or 0))]
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``leaks``: item_id, start (word of the text) and similarity of every item
-    of ``items`` (item_id, text) that the text holds a passage of."""
+    """``docs`` with ``leaks``: item_id, start (word of the text) and similarity of every passage
+    of ``items`` (item_id, text) that the text holds."""
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAK))
     schema, spark = T.StructType(list(docs.schema)), docs.sparkSession
 
