@@ -3,7 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import utc_date, utc_hour_text
@@ -90,3 +93,22 @@ def fixed_offset_local(epoch, hours: float = -4.0) -> list[Column]:
     shifted = _col(epoch) + F.lit(int(hours * 3600))
     return [F.timestamp_seconds(shifted).alias("local_ts"), utc_date(shifted).alias("local_date"),
             utc_hour_text(shifted).alias("local_hour")]
+
+
+def matching_format(c, formats: Sequence[str]) -> Column:
+    """The first of ``formats`` whose digits and separators the whole text has; NULL if none."""
+    shape = lambda fmt: "^" + "".join("[0-9]" if x.isalpha() else re.escape(x) for x in fmt) + r"\z"
+    return F.coalesce(*[F.when(_col(c).rlike(shape(fmt)), F.lit(fmt)) for fmt in formats])
+
+
+def parse_mixed(texts: DataFrame, c: str, formats: Sequence[str]) -> DataFrame:
+    """``texts`` with ``format`` and ``parsed``, NULL where the text names no real moment.
+
+    The numbers of readable and unreadable texts per format are observed in the same pass
+    (observation ``date_texts``), as arrays in the order of ``formats``."""
+    fmt = F.col("format")
+    parsed = F.coalesce(*[F.when(fmt == f, parse_timestamp(c, f)) for f in formats])
+    count = lambda ok: F.array(*[F.count_if((fmt == f) & ok) for f in formats])
+    return (texts.withColumn("format", matching_format(c, formats)).withColumn("parsed", parsed)
+            .observe("date_texts", count(F.col("parsed").isNotNull()).alias("readable"), count(F.col("parsed").isNull()).alias("unreadable"),
+                     F.count_if(fmt.isNull()).alias("other")))

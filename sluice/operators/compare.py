@@ -63,3 +63,28 @@ def subtract_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
     remaining rows are kept."""
     cond = [a[c].eqNullSafe(b[c]) for c in a.columns]
     return a.join(b, cond, "left_anti")
+
+
+def bag_counts(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every distinct row of either table, with how often it stands in each (``n_original``,
+    ``n_copy``). NULLs equal each other. Both tables are counted in one shuffle of whole rows,
+    after each task has counted its own."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = original.select("*", one.alias("n_original"), none.alias("n_copy")) \
+        .unionByName(copy.select("*", none.alias("n_original"), one.alias("n_copy")))
+    return both.groupBy(*original.columns).agg(F.sum("n_original").alias("n_original"), F.sum("n_copy").alias("n_copy"))
+
+
+def repeat_rows(df: DataFrame, times) -> DataFrame:
+    """Every row ``times`` times (a column or its name); 0 and less give no row."""
+    return df.withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.greatest(times, F.lit(0)).cast("int")))).drop("_times")
+
+
+def common_rows(counts: DataFrame) -> DataFrame:
+    """From ``bag_counts``: the rows of both tables, each as often as both have it."""
+    return repeat_rows(counts, F.least("n_original", "n_copy")).drop("n_original", "n_copy")
+
+
+def left_over_rows(counts: DataFrame) -> DataFrame:
+    """From ``bag_counts``: the original without as many of each row as the copy has."""
+    return repeat_rows(counts, F.col("n_original") - F.col("n_copy")).drop("n_original", "n_copy")

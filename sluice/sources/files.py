@@ -93,18 +93,17 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema=None) -> DataF
 
 
 def tag_value(record: Column, tag: str) -> Column:
-    """Text between <tag> and </tag> of a record; NULL when the tag is missing."""
-    found = F.regexp_extract(record, f"<{tag}>(.*?)</{tag}>", 1)
-    return F.when(record.contains(f"<{tag}>"), found)
+    """Text from <tag> to its first closing tag, </tag> or <\\tag>, with line breaks as spaces.
+    NULL when the tag is missing."""
+    whole = rf"(?s)<{tag}>(.*?)<[/\\]+{tag}>"
+    return F.when(record.rlike(whole), F.regexp_replace(F.regexp_extract(record, whole, 1), r"\r\n|\r|\n", " "))
 
 
 def read_tagged_records(spark: SparkSession, path: str, end_tag: str, fields) -> DataFrame:
-    """Cut text into records ending at ``end_tag`` (backslashed closing tags
-    repaired) and extract the listed tags as columns."""
+    """Cut text into records ending at ``end_tag`` and extract the listed tags as columns.
+    Records may run over many lines; large files are still split between tasks."""
     raw = spark.read.option("lineSep", end_tag).text(path)
-    rec = F.regexp_replace(F.col("value"), r"<\\/", "</")
-    return raw.select(rec.alias("record")).where(F.length(F.trim("record")) > 0) \
-        .select(*[tag_value(F.col("record"), t).alias(t) for t in fields])
+    return raw.where(F.col("value").rlike(r"\S")).select(*[tag_value(F.col("value"), t).alias(t) for t in fields])
 
 
 def read_avro(spark: SparkSession, path: str, avro_schema: str | None = None) -> DataFrame:
@@ -187,11 +186,3 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None, **tables:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query, args=args) if args else spark.sql(query)
-
-
-def sequence_file_roundtrip(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
-    """Write records to a Hadoop SequenceFile (key text, row as JSON text) and read them back."""
-    pairs = df.select(F.col(key).cast("string").alias("k"), F.to_json(F.struct(*df.columns)).alias("v"))
-    pairs.rdd.map(lambda r: (r.k, r.v)).saveAsSequenceFile(path)
-    back = spark.sparkContext.sequenceFile(path).toDF(["k", "v"])
-    return back.select(F.from_json("v", df.schema).alias("r")).select("r.*")

@@ -59,13 +59,11 @@ def test_xml_and_tagged_records(spark):
     assert [(r.id, r.v) for r in recs] == [("1", "a"), ("2", None)]
 
 
-def test_avro_and_sequence_and_snapshot_round_trips(spark):
+def test_avro_and_snapshot_round_trips(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, 2.5)], "id long, s string, x double")
     d = _tmp()
     src.write_avro(df, d + "/avro")
     assert sorted(src.read_avro(spark, d + "/avro").collect()) == sorted(df.collect())
-    seq = src.sequence_file_roundtrip(spark, df, d + "/seq", "id")
-    assert sorted(seq.collect()) == sorted(df.collect())
     assert sorted(sinks.snapshot_roundtrip(spark, df, d + "/snap").collect()) == sorted(df.collect())
 
 
