@@ -86,20 +86,20 @@ def text_pieces(docs: DataFrame, text_col: str = "text", longest: int = max(LENG
     docs = docs.drop("piece", "n_tokens")
     kept = [f for f in docs.schema if keep_text or f.name != text_col]
 
+    def rows(batch: pa.RecordBatch, text: pa.Array, piece, n_tokens) -> pa.RecordBatch:
+        columns = [text if f.name == text_col else batch[f.name] for f in kept]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(piece, pa.int32()), pa.array(n_tokens, pa.int32())], names=[*(f.name for f in kept), "piece", "n_tokens"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = corpus_encoder(tokenizer_path)
         for batch in text_slices(batches, text_col):
-            lengths = encoder.count(batch[text_col]).tolist()
-            pieces = [[(t, n + 1)] if n < longest else cut_text(t, longest, encoder)
-                      for t, n in zip(batch[text_col].to_pylist(), lengths, strict=True)]
-            sizes = np.array([len(p) for p in pieces])
-            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            flat = [p for each in pieces for p in each]
-            columns = [pa.array([t for t, _ in flat], pa.string()) if f.name == text_col else batch[f.name].take(rows) for f in kept]
-            number = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(number, pa.int32()), pa.array([n for _, n in flat], pa.int32())],
-                names=[*(f.name for f in kept), "piece", "n_tokens"])
+            lengths = encoder.count(batch[text_col])
+            whole = batch.filter(pa.array(lengths < longest))
+            yield rows(whole, whole[text_col], np.zeros(whole.num_rows), lengths[lengths < longest] + 1)
+            for i in np.flatnonzero(lengths >= longest).tolist():
+                texts, sizes = zip(*cut_text(batch[text_col][i].as_py(), longest, encoder), strict=True)
+                others = batch.slice(i, 1).drop_columns(text_col).take(pa.array([0] * len(texts)))
+                yield rows(others, pa.array(texts, pa.string()), range(len(texts)), sizes)
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in kept]).add("piece", T.IntegerType()).add("n_tokens", T.IntegerType())
     return docs.mapInArrow(cut, schema)

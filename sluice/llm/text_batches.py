@@ -3,6 +3,7 @@ and not the number of rows in a batch."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, where the C library can do so."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold at most ``max_bytes``
@@ -28,3 +37,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text",
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(first, last - first)
             first, before = last, int(ends[last - 1])
+    release_memory()

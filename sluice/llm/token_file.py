@@ -20,8 +20,8 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,8 @@ SEGMENT_SCHEMA = ("part int, segment int, start_in_part bigint, n_tokens bigint,
                   "doc_ids array<bigint>, lengths array<bigint>, codes binary")
 #: A letter followed by ASCII punctuation other than an apostrophe always lies on a token border.
 WORD_BORDER = r"([a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
-CACHED_WORDS = 400_000
+#: A remembered word takes some 200 bytes.
+CACHED_WORDS = 200_000
 
 
 class DirectCodes:
@@ -109,12 +110,12 @@ class CorpusEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, texts: pa.Array) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The ids of each distinct word, the number of the word at every place, and the places where texts begin and end."""
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), WORD_BORDER, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
@@ -122,7 +123,7 @@ class CorpusEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._encode_all(new), strict=True))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode_all(new)), strict=True))
         borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         return [self.known[w] for w in words], coded.indices.to_numpy(), borders
 
@@ -135,7 +136,7 @@ class CorpusEncoder:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of token ids of every text (no nulls)."""
         found, at, borders = self._words(texts)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         out = np.diff(np.concatenate([[0], np.cumsum(sizes[at])])[borders])
         for i, ids in self._with_special(texts):
             out[i] = len(ids)
@@ -144,8 +145,8 @@ class CorpusEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of every text (no nulls)."""
         found, at, borders = self._words(texts)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.uint32)
         firsts = np.cumsum(sizes) - sizes
         lengths = sizes[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])

@@ -1,10 +1,12 @@
 """Score texts for toxicity with boosted trees over a few dense features.
 
-The lexicon starts from common insults and learns more: words and word stems that occur far more often in texts labelled
-toxic than chance allows. Features are the density and strength of its words, how many of
+The lexicon is learned: it holds the words and word stems that occur far more often in
+texts labelled toxic than chance allows. Features are the density and strength of its words, how many of
 them stand near a second person, and the rates of capitals, punctuation and disguised
 words (``1d1ot``). Boosted trees combine them, and an isotonic fit turns their output into
-a probability. Lexicon, trees and calibration each learn from labelled texts of their own.
+a probability. So that the trees see terms as they come in new texts, each half of the
+labelled texts is measured with a lexicon learned from the other; the calibration has texts
+of its own.
 
 Labels are read from at most ``MAX_LABELLED`` texts, the first by a hash of their id; the
 model then scores every text whole. Language, source and ids never enter a score.
@@ -34,18 +36,14 @@ from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
 MAX_LABELLED = 20_000
-MAX_TERMS = 2_000
 #: Standard deviations above chance that a term of the lexicon needs.
-LEAST_SURPRISE = 6.0
+LEAST_SURPRISE = 5.0
 STEMS = (4, 5, 6)
 TOXIC_FROM = 0.3
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes tus".split())
 EDGES = ".,;:!?'\"()[]{}<>#*$%&|…«»„“”-"
 #: Digits and signs that stand in for letters.
 DISGUISE = str.maketrans("013457@$!", "oieastasi", "*._-")
-#: Common insults, which the lexicon holds before it learns any.
-INSULTS = ("idiot moron stupid dumb loser trash scum pathetic worthless disgusting clown fool jerk imbecile bastard bitch asshole "
-           "arschloch dummkopf idiota imbécil estúpido connard crétin imbécile salaud").split()
 FEATURES = ("hits", "hit_rate", "distinct_hits", "strength", "near_second_person", "capitals", "exclamations", "punctuation", "disguised", "log_words")
 
 
@@ -61,7 +59,7 @@ def plain(word: str) -> str:
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Terms of toxic texts and how surprising their frequency is, from rows (text, toxic)."""
+    """Terms of toxic texts and how closely they go with the label (1 at most), from rows (text, toxic)."""
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 20):
             texts, toxic = Counter(), Counter()
@@ -80,8 +78,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     surprise = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
     found = (labelled.mapInArrow(terms, "term string, texts bigint, toxic bigint").groupBy("term")
              .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).withColumn("surprise", surprise)
-             .where(F.col("surprise") >= LEAST_SURPRISE).orderBy(F.desc("surprise"), "term").limit(MAX_TERMS))
-    return dict.fromkeys(INSULTS, LEAST_SURPRISE) | {r.term: r.surprise for r in found.collect()}
+             .where(F.col("surprise") >= LEAST_SURPRISE))
+    return {r.term: r.surprise / n ** 0.5 for r in found.collect()}  # terms of MAX_LABELLED texts at most
 
 
 def features(text: str, lexicon: dict[str, float], heads: frozenset[str]) -> list[float]:
@@ -118,8 +116,8 @@ class ToxicityModel:
         heads = frozenset(t[:STEMS[0]] for t in lexicon)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [features(t or "", lexicon, heads) for t in batch[text_col].to_pylist()]
+            for batch in text_slices(batches, text_col):
+                found = [features(t, lexicon, heads) for t in batch[text_col].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], names=[*batch.schema.names, "features"])
 
         return docs.mapInArrow(add, T.StructType(list(docs.schema)).add("features", T.ArrayType(T.DoubleType())))
@@ -148,16 +146,17 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> T
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")  # at most MAX_LABELLED rows
      .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(8)).alias("fold")).write.parquet(path))
     labelled = spark.read.parquet(path)
-    lexicon = learn_lexicon(labelled.where("fold < 4"))
-    model = ToxicityModel(lexicon)
+    halves = [labelled.where("fold % 2 = 0"), labelled.where("fold % 2 = 1")]
+    measured = [ToxicityModel(learn_lexicon(a)).measure(b) for a, b in (halves, halves[::-1])]
     path = new_run_dir(spark, "toxicity-features")
-    model.measure(labelled.where("fold >= 4")).select("fold", F.col("toxic").cast("double").alias("label"), "features").write.parquet(path)
+    measured[0].union(measured[1]).select("fold", F.col("toxic").cast("double").alias("label"), "features").write.parquet(path)
+    model = ToxicityModel(learn_lexicon(labelled))
     measured = spark.read.parquet(path).coalesce(4).cache()
-    for_trees = measured.where("fold < 7")
+    for_trees = measured.where("fold < 6")
     if for_trees.select("label").distinct().count() == 2:
         model.trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=7).fit(
             for_trees.select("label", array_to_vector("features").alias("features")))
-        held = model.raw(measured.where("fold = 7"))
+        held = model.raw(measured.where("fold >= 6"))
         if held.isEmpty():
             held = model.raw(for_trees)
         model.calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(held)

@@ -32,6 +32,32 @@ def test_pages_of_one_host(spark):
         assert p.extract_text(pages.limit(0)).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    article = "Head <1>\nFirst line goes on.\nSame words"
-    assert got == {1: article, 2: article, 3: "News one", 4: "News two", 5: "Welcome to the site\nAlone\nCommon énd\nAll rights",
-                   6: "", 7: "", 8: "a\nb &am", None: "text only"}
+    article = "Head <1>\n\nFirst line goes on.\n\nSame words"
+    assert got == {1: article, 2: article, 3: "News one", 4: "News two", 5: "Welcome to the site\n\nAlone\n\nCommon énd\n\nAll rights",
+                   6: "", 7: "", 8: "a\n\nb &am", None: "text only"}
+
+
+def text_of(body):
+    return p.main_text({"host": "h", "path": "", "lines": p.page_lines(body), "range": 0}, [])
+
+
+def test_missing_end_tags_hide_only_their_own_element():
+    assert text_of('<article><p class="notice">Gone<p>Stays<div>Too</div></article>') == "Stays\n\nToo"
+    assert text_of('<ul><li class="ad">Gone<ul><li>Gone too</ul><li>Stays</ul>') == "Stays"
+    assert text_of('<table><tr><td class="ad">Gone<td>Stays<tr class="promo"><td>Gone<td>Gone<tr><td>Too</table>') == "Stays\n\nToo"
+    assert text_of('<dl><dt>A<dd class="social">Gone<dt>B</dl>') == "A\n\nB"
+
+
+def test_only_whole_class_names_count_inside_an_article():
+    assert text_of('<article><p class="related-work">A</p><p class="x share-price">B</p><div class="big related">Gone</div></article>') == "A\n\nB"
+    assert text_of('<div class="related-links">Gone</div><p>A</p>') == "A"
+
+
+def test_ranges_of_pages_change_nothing(spark):
+    pages = spark.createDataFrame([(i, f"https://one.example/p/{i:03}", BARE.format(f"News {i}")) for i in range(40)], "page_id long, url string, html string")
+    try:
+        for partitions in ("1", "8", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert {r.page_id: r.text for r in p.extract_text(pages).collect()} == {i: f"News {i}" for i in range(40)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
