@@ -8,20 +8,28 @@ So a batch that is run again after a failure (``foreachBatch`` is at least
 once) replaces its earlier output for every reader without anything being
 deleted, and a half-written attempt is never visible.
 
-Upserts produce a whole new snapshot per batch instead of rewriting the table
-they read.
+Tables that later batches look up can be compacted: from time to time all their
+committed rows but the last batch's are merged into a base, and a new log of changes
+starts beside it. A batch then reads the base and the changes since, and lists no
+folder of an earlier batch. The last batch stays out of the base because a restart may
+run it again. Upserts write only what a batch changes; ``merge`` keeps the rows that count.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+COMMIT = "batch_id bigint, attempt string, committed_ns bigint"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,16 +37,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+@dataclass(frozen=True)
+class Compacted:
+    """How a table's rows become its base: ``merge`` takes and returns rows without batch_id."""
+
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+
 class BatchStore:
-    """Per-batch outputs of one job, with a commit log (see module docstring)."""
+    """Per-batch outputs of one job, with a commit log (see module docstring).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``compacted`` names the tables to compact once ``every`` batches have been added to them."""
+
+    def __init__(self, spark: SparkSession, root: str, compacted: dict[str, Compacted] | None = None, every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compacted = compacted or {}
+        self.every = every
         self._formats: dict[str, str] = {}
+        self._base: tuple[str, int] | None = None  # folder, last batch in it
+        if self.compacted and path_exists(spark, f"{self.root}/_bases"):
+            newest = spark.read.parquet(f"{self.root}/_bases").orderBy(F.desc("up_to")).first()
+            self._base = (newest.folder, newest.up_to)
+
+    def _folder(self, table: str) -> str:
+        """Where the changes of ``table`` and their commit log are."""
+        return f"{self.root}/{self._base[0]}" if self._base and table in self.compacted else self.root
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self._folder(table)}/{table}"
 
     @staticmethod
     def new_attempt() -> str:
@@ -76,14 +105,17 @@ class BatchStore:
         ids = [batch_ids] if isinstance(batch_ids, int) else list(batch_ids)
         stamp = time.time_ns()
         rows = [(int(b), attempt, stamp) for b in ids]
-        self.spark.createDataFrame(rows, "batch_id bigint, attempt string, committed_ns bigint") \
-            .write.mode("append").parquet(self.path("_commits"))
-
-    def committed(self) -> DataFrame | None:
-        """(batch_id, attempt): the newest committed attempt of every batch."""
-        if not path_exists(self.spark, self.path("_commits")):
+        log = self.spark.createDataFrame(rows, COMMIT).coalesce(1)
+        for folder in dict.fromkeys([self.root, *map(self._folder, self.compacted)]):
+            log.write.mode("append").parquet(f"{folder}/_commits")
+
+    def committed(self, table: str = "") -> DataFrame | None:
+        """(batch_id, attempt): the newest committed attempt of every batch, or for a
+        compacted table of the batches since its base."""
+        path = f"{self._folder(table)}/_commits"
+        if not path_exists(self.spark, path):
             return None
-        log = self.spark.read.parquet(self.path("_commits"))
+        log = self.spark.read.parquet(path)
         return log.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
     def _raw(self, table: str) -> DataFrame | None:
@@ -96,17 +128,54 @@ class BatchStore:
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
         """Committed rows of ``table`` (optionally only of batches before one)."""
-        raw, done = self._raw(table), self.committed()
-        if raw is None or done is None:
-            return None
-        raw = raw.withColumn("attempt", F.col("attempt").cast("string"))
-        if before is not None:
-            raw = raw.where(F.col("batch_id") < before)
-            done = done.where(F.col("batch_id") < before)
-        return raw.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        raw, done = self._raw(table), self.committed(table)
+        changes = None
+        if raw is not None and done is not None:
+            raw = raw.withColumn("attempt", F.col("attempt").cast("string"))
+            if before is not None:
+                raw = raw.where(F.col("batch_id") < before)
+                done = done.where(F.col("batch_id") < before)
+            changes = raw.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        if not self._base or table not in self.compacted or not path_exists(self.spark, f"{self.path(table)}_base"):
+            return changes
+        if before is not None and before <= self._base[1]:
+            raise ValueError(f"batch {before} is already part of the base of {table}")
+        base = self.spark.read.parquet(f"{self.path(table)}_base").withColumn("batch_id", F.lit(self._base[1]).cast("bigint"))
+        return base if changes is None else base.unionByName(changes)
+
+    def compact(self) -> bool:
+        """Start a new base if ``every`` batches have been added since the last; tells whether it did.
+
+        Nothing is deleted: readers follow the newest base, which is listed after all its tables are written."""
+        done = self.committed(next(iter(self.compacted), ""))
+        batches = sorted(map(tuple, done.collect())) if self.compacted and done is not None else []  # ``every`` rows or few more
+        if len(batches) <= self.every:
+            return False
+        (up_to, _), (last, attempt) = batches[-2:]
+        folder = f"_base-{up_to}-{uuid.uuid4().hex[:12]}"
+        for table, how in self.compacted.items():
+            rows = self.read(table, before=last)
+            if rows is None:
+                continue
+            merged = how.merge(rows.drop("batch_id")).hint("rebalance", *how.partition_by)
+            if how.sort_by:
+                merged = merged.sortWithinPartitions(*how.sort_by)
+            merged.write.partitionBy(*how.partition_by).parquet(f"{self.root}/{folder}/{table}_base")
+            newest = self._raw(table)
+            if newest is None:
+                continue
+            newest = newest.where((F.col("batch_id") == last) & (F.col("attempt").cast("string") == attempt))
+            newest.write.partitionBy(*how.partition_by, "batch_id", "attempt").parquet(f"{self.root}/{folder}/{table}")
+        self.spark.createDataFrame([(last, attempt, time.time_ns())], COMMIT).coalesce(1).write.parquet(f"{self.root}/{folder}/_commits")
+        self.spark.createDataFrame([(folder, up_to)], "folder string, up_to bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/_bases")
+        self._base = (folder, up_to)
+        return True
 
     def read_attempt(self, table: str, batch_id: int, attempt: str) -> DataFrame:
         """This attempt's own rows of ``table`` (before it is committed)."""
+        own = f"{self.path(table)}/batch_id={batch_id}/attempt={attempt}"
+        if path_exists(self.spark, own):  # else the table has more partitions, or the attempt has no rows
+            return self.spark.read.format(self._formats.get(table, "parquet")).load(own)
         raw = self._raw(table)
         return raw.where((F.col("batch_id") == batch_id) & (F.col("attempt").cast("string") == attempt)) \
             .drop("batch_id", "attempt")

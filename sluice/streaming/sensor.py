@@ -3,7 +3,7 @@
 ``sensor_ingest_job`` runs one ``foreachBatch`` per micro-batch that, in order:
 quarantines corrupt and invalid messages, archives valid ones as JSON under the
 processing date, appends new distinct readings to a table partitioned by
-reading date and to one partitioned by ingest date, upserts the newest battery
+reading date and to one partitioned by ingest date, keeps the newest battery
 state per filter, logs the offset range of each partition, and commits. All
 outputs go to a write-once ``BatchStore``, so a batch that is run again after a
 failure supersedes its earlier attempt without anything being deleted, and
@@ -18,13 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date, utc_date
-from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_newest
+from sluice.operators.state import BatchStore, Compacted, not_seen_before, seen_in_partitions, upsert_newest
 from sluice.plans import sensor as sn
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
 from sluice.sources.tables import read_table
 from sluice.streaming.runner import running_counts_job
 
+def newest_battery_states(rows: DataFrame) -> DataFrame:
+    return upsert_newest(None, rows, ["filter_id"], sn.battery_order())
+
+
+def sensor_store(spark: SparkSession, root: str, compact_every: int = 20) -> BatchStore:
+    """The ingest's outputs; the readings that batches are checked against and the battery states are compacted."""
+    return BatchStore(spark, root, {"readings_by_event_date": Compacted(partition_by=("reading_date",)),
+                                    "battery": Compacted(newest_battery_states)}, compact_every)
+
+
 READINGS_COLUMNS = ("filter_id", "reading_ts", "temperature", "pressure", "reading_date")
 
 
@@ -57,23 +67,22 @@ def process_sensor_batch(spark: SparkSession, store: BatchStore, batch: DataFram
         store.write("readings_by_event_date", timed.drop("ingest_date"), batch_id, attempt,
                     extra_partitions=("reading_date",))
         store.write("readings_by_ingest_date", timed, batch_id, attempt, extra_partitions=("ingest_date",))
-        previous = store.latest("battery", before=batch_id)
-        battery = upsert_newest(previous, sn.newest_battery(valid), ["filter_id"], sn.battery_order())
-        store.write("battery", battery, batch_id, attempt)
+        store.write("battery", sn.newest_battery(valid), batch_id, attempt)
         store.write("offsets", offset_ranges(batch), batch_id, attempt)
         store.commit(batch_id, attempt)
+        store.compact()
     finally:
         triaged.unpersist()
 
 
 def sensor_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                       source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                      glob: str | None = None, processing_date: datetime.date | None = None) -> BatchStore:
+                      glob: str | None = None, processing_date: datetime.date | None = None, compact_every: int = 20) -> BatchStore:
     """Stream sensor_feed through the per-batch ingest until drained.
 
     Restart with the same ``state_dir`` to resume from the checkpoint.
     """
-    store = BatchStore(spark, state_dir or new_run_dir(spark, "sensor_ingest"))
+    store = sensor_store(spark, state_dir or new_run_dir(spark, "sensor_ingest"), compact_every)
     run_date = processing_date or datetime.datetime.now(datetime.timezone.utc).date()
     schema = read_table(spark, root, "sensor_feed").schema
     stream = table_stream(spark, source_dir or root, "sensor_feed", schema, max_files_per_trigger, glob)
@@ -92,7 +101,7 @@ def readings_table(spark: SparkSession, store: BatchStore) -> DataFrame:
 
 
 def battery_table(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return store.latest("battery")
+    return newest_battery_states(store.read("battery").drop("batch_id"))
 
 
 def quarantine_table(spark: SparkSession, store: BatchStore) -> DataFrame:

@@ -16,7 +16,7 @@ Tables in the store:
 * ``quarantine``  unparseable messages with payload and reason
 * ``archive``     raw readings as text cells keyed by token and epoch
 * ``unlocalised`` registered readings that produced no local time
-* ``latest``      newest reading per (device, account), one snapshot per batch
+* ``latest``      newest readings per (device, account) of each batch; the newest of all count
 * ``offsets``     per partition, the offset range the batch read (written last)
 
 The stored hourly average is the count-weighted merge of all partials:
@@ -24,6 +24,9 @@ The stored hourly average is the count-weighted merge of all partials:
 batch by batch, and equals a full recompute. Daily and monthly rollups are
 derived from the hourly table, so late readings update their old hour, day and
 month.
+
+The streaming ingest compacts ``readings``, ``partials`` and ``latest``, which later batches
+or readers look up, so a batch costs the same after a year as on the first day.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.state import BatchStore, not_seen_before, seen_in_partitions, upsert_keep_ties
+from sluice.operators.state import BatchStore, Compacted, not_seen_before, seen_in_partitions, upsert_keep_ties
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -44,8 +47,17 @@ PARTIAL_KEY = ("device_id", "local_date", "local_hour")
 LAST_EPOCH = 253402300799  # 9999-12-31 23:59:59 UTC
 
 
-def air_store(spark: SparkSession, root: str) -> BatchStore:
-    return BatchStore(spark, root)
+def newest_readings(rows: DataFrame) -> DataFrame:
+    return upsert_keep_ties(None, rows, ["device_id", "account_id"], "unix_ts")
+
+
+def sum_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PARTIAL_KEY).agg(*[F.sum(c).alias(c) for c in ("total_particles", "n_records", "n_valued")])
+
+
+def air_store(spark: SparkSession, root: str, compact_every: int = 20) -> BatchStore:
+    return BatchStore(spark, root, {"readings": Compacted(sort_by=("reading_day",)), "partials": Compacted(sum_partials, sort_by=("local_date",)),
+                                    "latest": Compacted(newest_readings)}, compact_every)
 
 
 def reading_day():
@@ -120,9 +132,7 @@ def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attem
     unlocalised = enriched.alias("e").join(done, same, "left_anti") \
         .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
     store.write("unlocalised", unlocalised, batch_id, attempt)
-    previous = store.latest("latest", before=batch_id)
-    kept = upsert_keep_ties(previous, tm.latest_reading(local), ["device_id", "account_id"], "unix_ts")
-    store.write("latest", kept, batch_id, attempt)
+    store.write("latest", tm.latest_reading(local), batch_id, attempt)
     store.write("offsets", offset_ranges(batch), batch_id, attempt)
 
 
@@ -172,7 +182,7 @@ def monthly_table(spark: SparkSession, store: BatchStore) -> DataFrame:
 
 
 def latest_table(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return store.latest("latest")
+    return newest_readings(store.read("latest").drop("batch_id"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -242,7 +252,7 @@ def incremental_hourly_rollup_query(spark: SparkSession, root: str) -> DataFrame
 
 def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None, all_sinks: bool = True) -> BatchStore:
+                         glob: str | None = None, all_sinks: bool = True, compact_every: int = 20) -> BatchStore:
     """Run the streaming ingest until the source is drained (restartable).
 
     ``root`` holds the registry and calendar; ``source_dir`` (default ``root``)
@@ -251,7 +261,7 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
     with the same ``state_dir`` resumes after the last committed batch. With
     ``all_sinks=False`` only the readings, rollup partials and touched hours are kept.
     """
-    store = air_store(spark, state_dir or new_run_dir(spark, "telemetry_ingest"))
+    store = air_store(spark, state_dir or new_run_dir(spark, "telemetry_ingest"), compact_every)
     feed_schema = read_table(spark, root, "air_feed").schema
     stream = table_stream(spark, source_dir or root, "air_feed", feed_schema, max_files_per_trigger, glob)
 
@@ -261,6 +271,7 @@ def telemetry_ingest_job(spark: SparkSession, root: str, state_dir: str | None =
         batch.persist()
         try:
             merge_air_batch(spark, store, batch, batch_id, registry, calendar, all_sinks=all_sinks)
+            store.compact()
         finally:
             batch.unpersist()
 

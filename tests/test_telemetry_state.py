@@ -76,7 +76,7 @@ def test_streaming_ingest_many_batches_and_restart(spark, sf0001):
     stage = tempfile.mkdtemp(prefix="air-stage-")
     stage_parts(spark, parts[:2], stage, "air_feed")
     state_dir = tempfile.mkdtemp(prefix="air-ingest-")
-    kw = dict(state_dir=state_dir, source_dir=stage, max_files_per_trigger=1, glob="air_feed-*.parquet")
+    kw = dict(state_dir=state_dir, source_dir=stage, max_files_per_trigger=1, glob="air_feed-*.parquet", compact_every=1)
     st.telemetry_ingest_job(spark, sf0001, **kw)
     # a stop, more data, and a restart from the checkpoint
     later = tempfile.mkdtemp(prefix="air-late-")
