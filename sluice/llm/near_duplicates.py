@@ -7,7 +7,7 @@ documents that share one of 50 keys are candidates, and candidates are linked on
 their full sets agree. At a similarity of 0.75 a pair shares no key with a chance of 1 in 18,000.
 
 Before their full sets are read, candidates must be alike in size and in the last bit of
-1,024 coordinates. Most pairs below a similarity of 0.67 drop out there, and a pair at 0.75
+768 coordinates. Most pairs below a similarity of 0.65 drop out there, and a pair at 0.75
 stays but for 1 in 30,000.
 
 Documents with equal sets are merged first. Candidates are then compared in two rounds:
@@ -39,11 +39,11 @@ from sluice.sources.tables import read_table
 PERCENT = 75
 BANDS, BAND_SIZE = 50, 6
 CIRCLE_BITS = 22
-COORDINATES = 1024
+COORDINATES = 768
 #: Column w holds the last bits of the coordinates 64 w to 64 w + 63.
 BITS = [f"bits_{w}" for w in range(COORDINATES // 64)]
-#: At a similarity of 0.75, 128 coordinates differ in this bit on average, with a deviation of 10.6.
-MOST_UNLIKE = 170
+#: At a similarity of 0.75, 96 coordinates differ in this bit on average, with a deviation of 9.2.
+MOST_UNLIKE = 133
 SLICE_BYTES = 2 << 20
 
 
