@@ -118,33 +118,6 @@ def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format(AVRO_FORMAT).save(path)
 
 
-def read_workbooks(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Spreadsheet files into rows of strings, one task per file.
-
-    Files are listed by Spark's binary-file source and decoded inside tasks;
-    empty cells stay empty strings. Needs a spreadsheet reader for pandas.
-    """
-    import importlib.util
-    if importlib.util.find_spec("openpyxl") is None:
-        raise RuntimeError("read_workbooks needs the 'openpyxl' package on every executor")
-    import io
-
-    import pandas as pd
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-
-    def decode(batches):
-        for pdf in batches:
-            for p, content in zip(pdf["path"], pdf["content"]):
-                sheets = pd.read_excel(io.BytesIO(content), sheet_name=None, header=0 if header else None,
-                                       dtype=str, keep_default_na=False)
-                for sheet, frame in sheets.items():
-                    yield pd.DataFrame({"path": p, "sheet": str(sheet), "row_no": range(len(frame)),
-                                        "cells": [[str(v) for v in row] for row in frame.itertuples(index=False)]})
-
-    return files.mapInPandas(decode, "path string, sheet string, row_no long, cells array<string>")
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
               partitions: int | None = None) -> DataFrame:

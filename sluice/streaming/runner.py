@@ -1,9 +1,7 @@
-"""Running streaming queries and the transforms that need an external codec.
+"""Running streaming queries.
 
 ``run_stream`` starts a query with the sink, output mode, checkpoint and
 trigger given, and waits for it when the trigger drains the source.
-The Avro transcoders use Spark's Avro functions, which need the spark-avro
-package on the classpath; without it they raise a clear error.
 """
 
 from __future__ import annotations
@@ -63,20 +61,6 @@ def directory_counts(stream: DataFrame, key: str) -> DataFrame:
     return stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
-def json_to_avro(messages: DataFrame, schema) -> DataFrame:
-    """Parse JSON values and re-encode the fields as Avro binary values."""
-    from pyspark.sql.avro.functions import to_avro
-    parsed = messages.select(F.col("msg_key").alias("key"),
-                             F.from_json(F.col("msg_value"), schema).alias("data"))
-    return parsed.select("key", to_avro(F.col("data")).alias("value"))
-
-
-def avro_decode(messages: DataFrame, avro_schema: str) -> DataFrame:
-    """Avro binary values to columns under one explicit schema."""
-    from pyspark.sql.avro.functions import from_avro
-    return messages.select(from_avro(F.col("value"), avro_schema).alias("data")).select("data.*")
-
-
 def write_topic(df: DataFrame, servers: str, topic: str, key: str | None = None) -> None:
     """Publish rows as JSON values (optionally keyed) to a message topic.
     Needs the Kafka sink on the classpath."""

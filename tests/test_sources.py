@@ -2,7 +2,6 @@ import datetime
 import os
 import tempfile
 
-import pytest
 
 from sluice.sinks import files as sinks
 from sluice.sources import files as src
@@ -81,14 +80,6 @@ def test_sinks_text_and_single_file(spark):
     assert p.endswith("/2026/20260331/msgs") and spark.read.json(p).count() == 2
 
 
-def test_workbooks_fail_clearly_without_reader(spark):
-    import importlib.util
-    if importlib.util.find_spec("openpyxl") is not None:
-        pytest.skip("spreadsheet reader installed")
-    with pytest.raises(RuntimeError, match="openpyxl"):
-        src.read_workbooks(spark, _tmp())
-
-
 def test_run_sql_and_from_rows(spark):
     df = src.from_rows(spark, [], "a int")
     assert df.count() == 0
