@@ -15,7 +15,7 @@ covers is removed, in the first occurrence too; matches never cross documents.
 
 Defined cases: a null text is an empty one; texts under 400 bytes stay; of repeated rows
 and equal texts all long ones go; an empty table gives an empty result; other columns are
-ignored. A task's memory follows the longest text, at some 60 bytes for each of its bytes.
+ignored. Long texts are hashed in blocks of ``block`` bytes.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ from sluice.sources.tables import read_table
 DEPTH, DIGIT = 400, 256
 #: Two windows this far apart at most cover all bytes between them.
 LONGEST_RUN = 256
+#: Suffixes hashed at a time, at some 60 bytes of memory each.
+BLOCK = 1 << 20
+#: Shuffle files of a finished write go at once, not when the JVM next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW = ["row_a", "row_b"]
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -95,9 +99,14 @@ def removed_spans(ranges: list[dict]) -> list[tuple[int, int]]:
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
-    path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, name), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
@@ -110,21 +119,25 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray
             yield row, np.frombuffer(text, np.uint8) if text else np.zeros(0, np.uint8)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_runs(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
     for row, data in _texts(batches):
-        if len(data) >= DEPTH:
-            digit, whole, first, sizes = runs(data)
+        for start in range(0, len(data) - DEPTH + 1, block):
+            digit, whole, first, sizes = runs(data[start:start + block + DEPTH - 1])
+            first += start
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(first), row["row_a"])), pa.array(np.full(len(first), row["row_b"], np.int32)), pa.array(digit), pa.array(whole),
                  pa.array(first.astype(np.int32)), pa.array(sizes.astype(np.int16))], names=[*ROW, "digit", "whole", "first", "size"])
 
 
-def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_runs(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
     for row, data in _texts(batches):
-        windows = window_hashes(digit_hashes(data))
-        at = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["size"], dtype=np.int32) for r in row["ranges"]]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["row_a"])), pa.array(np.full(len(at), row["row_b"], np.int32)),
-                                          pa.array(windows[at].view(np.int64)), pa.array(at)], names=[*ROW, "window", "first"])
+        places = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["size"], dtype=np.int32) for r in row["ranges"]]))
+        for start in range(0, len(data) - DEPTH + 1, block):
+            at = places[slice(*np.searchsorted(places, [start, start + block]))]
+            if len(at):
+                windows = window_hashes(digit_hashes(data[start:start + block + DEPTH - 1]))[at - start]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["row_a"])), pa.array(np.full(len(at), row["row_b"], np.int32)),
+                                                  pa.array(windows.view(np.int64)), pa.array(at)], names=[*ROW, "window", "first"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +160,12 @@ CUT_ARROW = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_remo
                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes that stay) and the removed byte spans."""
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).select(
         "*", F.coalesce("doc_id", F.lit(-1)).alias("row_a"), F.hash("text").alias("row_b"))
-    found = _write(docs.select(*ROW, "text").mapInArrow(_find_runs, "row_a bigint, row_b int, digit bigint, whole bigint, first int, size smallint"), "repeat-runs")
+    found = _write(docs.select(*ROW, "text").mapInArrow(lambda batches: _find_runs(batches, block), "row_a bigint, row_b int, digit bigint, whole bigint, first int, size smallint"), "repeat-runs")
 
     place = F.xxhash64(*ROW, "first")
     wholes = found.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
@@ -163,7 +176,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     opened = shared.where("opens")
     ranges = F.collect_list(F.struct("first", "size")).alias("ranges")  # bounded by the length of one text
     windows = _write(docs.select(*ROW, "text").join(opened.groupBy(*ROW).agg(ranges), ROW)
-                     .mapInArrow(_open_runs, "row_a bigint, row_b int, window bigint, first int"), "repeat-windows")
+                     .mapInArrow(lambda batches: _open_runs(batches, block), "row_a bigint, row_b int, window bigint, first int"), "repeat-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     single = windows.join(twice, "window", "left_semi").select(*ROW, "first", F.lit(1).cast("smallint").alias("size"))
     spans = shared.where("again").select(*ROW, "first", "size").union(single).groupBy(*ROW).agg(ranges)

@@ -2,7 +2,9 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from sluice.llm.repeats import repeated_spans
+import pytest
+
+from sluice.llm.repeats import BLOCK, repeated_spans
 
 
 def expected(texts):
@@ -16,7 +18,8 @@ def expected(texts):
         yield len(d), sum(cut), len([x for x in bytes(cut).split(b"\0") if x]), sha256(bytes(b for b, c in zip(d, cut, strict=True) if not c)).hexdigest()
 
 
-def test_cuts_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [BLOCK, 333])
+def test_cuts_equal_brute_force(spark, block):
     rng = random.Random(3)
     make = lambda n: "".join(rng.choice("abcdeé ") for _ in range(n))
     shared = [make(n) for n in (330, 399, 400, 405, 700, 1500)]
@@ -25,7 +28,7 @@ def test_cuts_equal_brute_force(spark):
         parts = [rng.choice([make(rng.randrange(300)), rng.choice(shared), rng.choice(shared)[rng.randrange(200):]]) for _ in range(rng.randrange(1, 5))]
         texts.append("".join(parts))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS first", "2 AS row_a")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_spans(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_spans(docs, block=block).collect()}
     want = dict(enumerate(expected(texts)))
     assert {k for k in want if got.get(k) != want[k]} == set()
     assert sum(v[1] > 0 for v in want.values()) > 15
