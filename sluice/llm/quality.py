@@ -4,6 +4,8 @@ Every text gives two histograms, one of character classes and one of the most co
 words of several languages. The reference of a language is the sum over all documents
 marked as that language, wherein single bad documents vanish. A document is rejected
 if one of its histograms is far, by Jensen-Shannon distance, from every language's.
+Languages without a list of common words have a reference too, for their own documents
+and for character classes alone.
 Most words of any text are not common ones, so even a text without common words is only
 partly distant from a language; its distance is the measure of what is far in words.
 Texts under ``MIN_WORDS`` words say too little about a distribution and pass this rule.
@@ -11,9 +13,8 @@ Texts under ``MIN_WORDS`` words say too little about a distribution and pass thi
 Before that, texts under 10 words fail, and texts of which over 20% of words lie in
 5-word windows that occur twice or more.
 
-Defined cases: a null text is an empty one and fails; documents without a language, or in
-an unlisted one, are compared with all references but add to none; repeated rows and ids
-are each judged; an empty table gives an empty result; other columns are ignored.
+Defined cases: a null text is an empty one and fails; documents without a language have no
+reference and pass this rule; repeated rows and ids are each judged; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def references(measured: DataFrame) -> dict[str, np.ndarray]:
-    """The summed histograms of each listed language over all its documents."""
+    """The summed histograms of each language over all its documents."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -131,11 +132,11 @@ def references(measured: DataFrame) -> dict[str, np.ndarray]:
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(total), "n": list(range(len(total))), "total": total.tolist()},
                                              schema=pa.schema([("lang", pa.string()), ("n", pa.int32()), ("total", pa.int64())]))
 
-    listed = measured.where(F.col("lang").isin(*COMMON_WORDS)).select("lang", "counts")
-    sums = listed.mapInArrow(add, "lang string, n int, total bigint").groupBy("lang", "n").agg(F.sum("total").alias("total"))
-    out = {lang: np.zeros(N_CLASSES + len(WORDS) + 1) for lang in COMMON_WORDS}
+    marked = measured.where(F.col("lang").isNotNull()).select("lang", "counts")
+    sums = marked.mapInArrow(add, "lang string, n int, total bigint").groupBy("lang", "n").agg(F.sum("total").alias("total"))
+    out: dict[str, np.ndarray] = {}
     for r in sums.collect():  # one number per language and histogram entry
-        out[r.lang][r.n] = r.total
+        out.setdefault(r.lang, np.zeros(N_CLASSES + len(WORDS) + 1))[r.n] = r.total
     return {lang: total for lang, total in out.items() if total.any()}
 
 
@@ -146,7 +147,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
     slim.mapInArrow(_measure, f"doc_id bigint, lang string, {base}, counts array<bigint>").write.parquet(path)
     measured = spark.read.parquet(path)
-    known = list(references(measured).values())
+    known = references(measured)
+    listed = [r for lang, r in known.items() if lang in COMMON_WORDS]
     classes, words = slice(0, N_CLASSES), slice(N_CLASSES, None)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,15 +156,20 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             if not batch.num_rows:
                 continue
             counts = batch["counts"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            far = [np.min([distance(counts[:, part], r[part]) for r in known] or [np.zeros(len(counts))], axis=0)
+            far = [np.min([distance(counts[:, part], r[part]) for r in listed] or [np.ones(len(counts))], axis=0)
                    for distance, part in ((js_distance, classes), (js_distance, words), (word_shares, words))]
+            langs = np.array(batch["lang"].to_pylist(), dtype=object)
+            for lang in set(langs) & known.keys() - COMMON_WORDS.keys():
+                own = langs == lang
+                far[0][own] = np.minimum(far[0][own], js_distance(counts[own, classes], known[lang][classes]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, far)],
                                              names=[*batch.schema.names[:-1], "class_distance", "word_distance", "_word_share"])
 
-    judged = measured.drop("lang").mapInArrow(judge, f"doc_id bigint, {base}, class_distance double, word_distance double, _word_share double")
+    judged = measured.mapInArrow(judge, f"doc_id bigint, lang string, {base}, class_distance double, word_distance double, _word_share double")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    strange = (F.col("n_words") >= MIN_WORDS) & ((F.col("class_distance") > FARTHEST_CLASSES) | (F.col("_word_share") > FARTHEST_WORDS))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange).drop("_word_share")
+    far_words = F.col("lang").isin(*COMMON_WORDS) & (F.col("_word_share") > FARTHEST_WORDS)
+    strange = F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS) & ((F.col("class_distance") > FARTHEST_CLASSES) | far_words)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange).drop("_word_share", "lang")
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:

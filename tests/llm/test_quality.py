@@ -48,6 +48,19 @@ def test_letters_without_common_words_are_far(spark):
     assert all(kept == (i < 100) for i, kept in got.items())
 
 
+def test_languages_without_common_words_are_kept(spark):
+    rng = random.Random(8)
+    make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(6)) for _ in range(150))
+    common = quality.COMMON_WORDS["en"].split()
+    english = lambda: " ".join(rng.choice(common) if rng.random() < 0.4 else make("etaoinshr")[:6] for _ in range(150))
+    rows = [(i, english(), "en") for i in range(40)]
+    rows += [(100 + i, make("абвгдежик"), "ru") for i in range(20)] + [(200, make("aeioulmnrst"), "it"), (201, make("абвгдежик"), None)]
+    noise = make("#$%&*|0123456789")  # made-up damage
+    rows += [(300, noise, "ru"), (301, noise, "en"), (302, make("абвгдежик"), "en"), (303, "", "pl")]
+    got = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, kept in got.items() if not kept} == {300, 301, 302, 303}
+
+
 def test_distance_and_empty_table(spark):
     assert np.allclose(quality.js_distance(np.array([[1, 0], [2, 2]]), np.array([0, 5])), [1, 0.5579230452841438])
     assert quality.judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
