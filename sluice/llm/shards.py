@@ -95,13 +95,14 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
             .join(entries, "_place").drop("_place", "hash"))
 
 
-def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> None:
-    """Write every shard as one folder ``shard=b<bits>`` below the new folder ``path``."""
+def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write every shard as one folder ``shard=b<bits>`` below the new folder ``path``; the table that was written."""
     sharded = assign_shards(docs, key, text_col, max_bytes).withColumn("shard", F.concat(F.lit("b"), "shard"))
     sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def shards_query(spark: SparkSession, root: str) -> DataFrame:
-    """The shard and size of every document at 64 MiB of text a shard."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return assign_shards(docs).select("doc_id", "n_bytes", "shard", "oversized")
+    """All documents written as shards of 64 MiB of text at most: the shard and size of each, read from the files."""
+    written = write_shards(read_table(spark, root, "documents"), new_run_dir(spark, "shards"))
+    return written.select("doc_id", "n_bytes", F.substring("shard", 2, HASH_BITS).alias("shard"), "oversized")

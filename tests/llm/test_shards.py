@@ -38,6 +38,9 @@ def test_small_and_empty_tables(spark):
 def test_written_shards_read_back(spark):
     docs = make(spark, [(i, "x" * 40, 1, 1) for i in range(100)])
     path = new_run_dir(spark, "shards")
-    shards.write_shards(docs, path, max_bytes=1500)
+    written = shards.write_shards(docs, path, max_bytes=1500)
     assert len(glob.glob(f"{path}/shard=b*/*.parquet")) == len(glob.glob(f"{path}/shard=b*")) >= 3
-    assert sorted(r.doc_id for r in spark.read.parquet(path).collect()) == list(range(100))
+    assert sorted(r.doc_id for r in written.collect()) == list(range(100))
+    sizes = [r.n for r in written.groupBy("shard").agg({"n_bytes": "sum"}).toDF("shard", "n").collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 1500
+    assert shards.write_shards(docs.limit(0), new_run_dir(spark, "no-shards")).count() == 0
