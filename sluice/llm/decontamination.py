@@ -8,13 +8,15 @@ none. Windows within the radius are then compared exactly, by the weighted simil
 their shingles (sum of smaller counts over sum of larger ones), and count from 0.75 on.
 Windows that share no shingle with any item have similarity 0 and get no fingerprint.
 An item that a text holds several times is reported for each passage: of windows that
-overlap by half or more, the most similar one counts.
+overlap by half or more, the most similar one counts. An item under five words is one
+shingle as a whole, so its passages are those that equal it.
 
 The items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents, so that
 what tasks receive stays bounded however many items there are.
 
-Defined cases: null and empty texts hold no passage; items under five words name no passage;
-repeated items and rows are each reported; an empty table on either side gives no passage;
+Long texts are summed in blocks of ``BLOCK_SHINGLES``, and only where they share a shingle.
+
+Defined cases: null and empty texts hold no passage, and so do items without words; repeated items and rows are each reported; an empty table on either side gives no passage;
 other columns pass through, and ``leaks`` is replaced.
 """
 
@@ -39,6 +41,8 @@ SIMILARITY = 0.75
 #: At a similarity of 0.75 fingerprints differ in 11 bits on average, with a deviation of 3.
 RADIUS = 24
 BLOCK_ITEMS = 20_000
+#: Window starts whose bits are summed at a time, at some 800 bytes of memory each.
+BLOCK_SHINGLES = 1 << 16
 LEAK = "array<struct<item_id:bigint,start:int,similarity:double>>"
 LEAK_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("similarity", pa.float64())]))
 
@@ -93,12 +97,15 @@ class Benchmark:
         words, counts = word_hashes(pa.array([t or "" for _, t in items], pa.string()), lower=True)
         shingles, sizes = shingle_hashes(words, counts, SHINGLE)
         self.items, by_size = defaultdict(list), defaultdict(list)
+        self.short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))  # item ids by words and hash
         known = [np.zeros(0, np.uint64)]
         for (item_id, _), n, own in zip(items, counts, np.split(shingles, np.cumsum(sizes)[:-1]), strict=True):
             if n >= SHINGLE:
                 self.items[len(own)].append((item_id, dict(zip(*(x.tolist() for x in np.unique(own, return_counts=True)), strict=True))))
                 by_size[len(own)].append(fingerprints(bit_sums(own), np.zeros(1, np.int64), len(own)))
                 known.append(own)
+            elif n:
+                self.short[int(n)][int(own[0])].append(item_id)
         self.index = {size: HammingIndex(np.concatenate(p)) for size, p in by_size.items()}
         self.known = np.unique(np.concatenate(known))
         self.maybe = np.zeros(1 << 20, dtype=bool)
@@ -109,28 +116,53 @@ class Benchmark:
         at = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
         return at[np.isin(shingles[at], self.known)]
 
-    def leaks(self, shingles: np.ndarray, shared: np.ndarray) -> list[dict]:
-        """Every passage of an item that one text holds, given its shingles and the shared positions."""
-        sums, found = bit_sums(shingles), []
-        for size, index in self.index.items():
+    def leaks(self, shingles: np.ndarray, shared: np.ndarray, block: int = BLOCK_SHINGLES) -> list[tuple]:
+        """Similarity, start and item of every passage that one text holds, given its shingles and the shared positions."""
+        starts, near = {}, defaultdict(list)
+        for size in self.index:
             width = min(size, len(shingles))
             marks = np.zeros(len(shingles) + 1, dtype=np.int32)
             np.add.at(marks, np.maximum(shared - width + 1, 0), 1)
             np.add.at(marks, shared + 1, -1)
-            starts = np.flatnonzero(np.cumsum(marks[:-1])[:len(shingles) - width + 1] > 0)
-            near = defaultdict(list)
-            for at, item in zip(*index.search(fingerprints(sums, starts, width)), strict=True):
-                start, weights = int(starts[at]), self.items[size][item][1]
-                held: dict[int, int] = defaultdict(int)
-                for x in shingles[start:start + width].tolist():
-                    held[x] += 1
-                common = sum(min(n, weights.get(x, 0)) for x, n in held.items())
-                similarity = common / (width + size - common)
-                if similarity >= SIMILARITY:
-                    near[item].append((similarity, start))
-            for item, windows in near.items():
-                found += [(x, s, self.items[size][item][0]) for x, s in separate(windows, width + SHINGLE - 1)]
-        return [{"item_id": i, "start": s, "similarity": x} for x, s, i in sorted(found, key=lambda f: (f[1], f[2] or 0))]
+            starts[size] = np.flatnonzero(np.cumsum(marks[:-1])[:len(shingles) - width + 1] > 0)
+        for first in range(0, len(shingles), block):
+            own = {size: s[slice(*np.searchsorted(s, [first, first + block]))] for size, s in starts.items()}
+            ends = [s[-1] + min(size, len(shingles)) for size, s in own.items() if len(s)]
+            if not ends:
+                continue
+            sums = bit_sums(shingles[first:max(ends)])
+            for size, index in self.index.items():
+                width = min(size, len(shingles))
+                for at, item in zip(*index.search(fingerprints(sums, own[size] - first, width)), strict=True):
+                    start, weights = int(own[size][at]), self.items[size][item][1]
+                    held: dict[int, int] = defaultdict(int)
+                    for x in shingles[start:start + width].tolist():
+                        held[x] += 1
+                    common = sum(min(n, weights.get(x, 0)) for x, n in held.items())
+                    similarity = common / (width + size - common)
+                    if similarity >= SIMILARITY:
+                        near[size, item].append((similarity, start))
+        return [(x, s, self.items[size][item][0]) for (size, item), windows in near.items()
+                for x, s in separate(windows, min(size, len(shingles)) + SHINGLE - 1)]
+
+    def short_leaks(self, words: np.ndarray, counts: np.ndarray) -> dict[int, list[tuple]]:
+        """By text, the passages that equal an item under ``SHINGLE`` words."""
+        found = defaultdict(list)
+        for n, items in self.short.items():
+            shingles, sizes = shingle_hashes(words, counts, n)
+            ends = np.cumsum(sizes)
+            at: dict[tuple[int, int], list] = defaultdict(list)
+            for i in np.flatnonzero(np.isin(shingles, np.array(list(items), np.uint64))).tolist():
+                text = int(np.searchsorted(ends, i, side="right"))
+                if counts[text] >= n:
+                    at[text, int(shingles[i])].append((1.0, i - int(ends[text] - sizes[text])))
+            for (text, shingle), windows in at.items():
+                found[text] += [(x, s, item) for x, s in separate(windows, n) for item in items[shingle]]
+        return found
+
+
+def _sorted_leaks(found: list[tuple]) -> list[dict]:
+    return [{"item_id": i, "start": s, "similarity": x} for x, s, i in sorted(found, key=lambda f: (f[1], f[2] or 0))]
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
@@ -149,10 +181,12 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> Dat
                     shingles, sizes = shingle_hashes(words, counts, SHINGLE)
                     shared, ends = benchmark.shared(shingles), np.cumsum(sizes)
                     borders = np.searchsorted(shared, np.concatenate([[0], ends]))
+                    short = benchmark.short_leaks(words, counts)
                     for i, size in enumerate(sizes):
                         own = shared[borders[i]:borders[i + 1]]
                         first = ends[i] - size
-                        found.append(benchmark.leaks(shingles[first:ends[i]], own - first) if len(own) else [])
+                        long = benchmark.leaks(shingles[first:ends[i]], own - first) if len(own) else []
+                        found.append(_sorted_leaks(long + short.get(i, [])))
                 before = whole["leaks"].to_pylist()
                 yield pa.RecordBatch.from_arrays([*whole.columns[:-1], pa.array([a + b for a, b in zip(before, found, strict=True)], LEAK_ARROW)],
                                                  names=whole.schema.names)
