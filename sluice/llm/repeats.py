@@ -40,15 +40,18 @@ BLOCK = 1 << 20
 #: Shuffle files of a finished write go at once, not when the JVM next collects garbage.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW = ["row_a", "row_b"]
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_PAIRS = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
 
 
 def digit_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash of the ``DIGIT`` bytes from every position."""
-    h, size = _BYTES[data], 1
+    """The hash of the ``DIGIT`` bytes from every position, made by joining neighbours of half the size."""
+    h, size = _PAIRS[data[:-1].astype(np.uint16) << 8 | data[1:]], 2
     while size < DIGIT:
-        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15) + (h[size:] ^ (h[size:] >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-        h ^= h >> np.uint64(32)
+        right = h[size:] >> np.uint64(29)
+        right ^= h[size:]
+        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15)
+        h += right
+        h ^= np.right_shift(h, np.uint64(32), out=right)
         size *= 2
     return h
 
