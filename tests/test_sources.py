@@ -2,7 +2,6 @@ import datetime
 import os
 import tempfile
 
-
 from sluice.sinks import files as sinks
 from sluice.sources import files as src
 
