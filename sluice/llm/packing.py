@@ -1,9 +1,10 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Each partition places its pieces from long to short. A piece goes into the open
-sequence whose free room is smallest yet sufficient. If none fits, a sequence of the
-length that costs least per token is opened, among those that can hold the piece. At
-the end every sequence shrinks to the shortest permitted length that holds its contents.
+sequence whose free room is smallest yet sufficient. If none fits, a new sequence is
+opened. Its length is the one that will cost least per token once the pieces still to be
+placed have filled it; how many of each length those are is counted over all pieces first.
+At the end every sequence shrinks to the shortest permitted length that holds its contents.
 
 The cost of a sequence is a fixed part, a part per token and a part per pair of tokens
 (attention), so neither very short nor very long sequences are opened without need.
@@ -22,7 +23,7 @@ through, and those named like the results are replaced.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 
 from sluice.llm.text_batches import text_slices
 from sluice.llm.token_file import CorpusEncoder, corpus_encoder, default_tokenizer
+from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
 LENGTHS = (1024, 2048, 4096, 8192)
@@ -106,15 +108,41 @@ def text_pieces(docs: DataFrame, text_col: str = "text", longest: int = max(LENG
 
 
 class BestFit:
-    """Open sequences by free room; ``place`` returns the number of the sequence and the start in it."""
+    """Open sequences by free room; ``place`` returns the number of the sequence and the start in it.
 
-    def __init__(self, lengths: Sequence[int]):
-        self.by_cost = sorted(lengths, key=lambda n: sequence_cost(n) / n)
+    ``ahead`` tells how many pieces of each length are still to be placed, from long to short.
+    """
+
+    def __init__(self, lengths: Sequence[int], ahead: Mapping[int, int] | None = None):
+        self.lengths = sorted(lengths)
+        self.ahead = dict(ahead or {})
+        self.coming = sum(1 << n for n, count in self.ahead.items() if count)  # bit n is set if pieces of n tokens are ahead
         self.open: list[list[tuple[int, int]]] = [[] for _ in range(max(lengths) + 1)]
         self.rooms = 0  # bit r is set if a sequence with r free places is open
         self.count = 0
 
+    def cost_when_filled(self, length: int, n: int) -> float:
+        """Cost per token of a sequence opened at ``length`` for a piece of ``n`` tokens and filled with the longest pieces that fit."""
+        used, coming = n, self.coming
+        while fitting := coming & ((1 << (length - used + 1)) - 1):
+            size = fitting.bit_length() - 1
+            used += size * min(self.ahead[size], (length - used) // size)
+            coming ^= 1 << size
+        return sequence_cost(next(c for c in self.lengths if c >= used)) / used
+
+    def length_for(self, n: int) -> int:
+        """The length to open for a piece of ``n`` tokens; of equal costs the shortest."""
+        return min((c for c in self.lengths if c >= n), key=lambda c: self.cost_when_filled(c, n))
+
+    def _take(self, n: int) -> None:
+        self.coming &= (1 << (n + 1)) - 1  # longer pieces have all been placed
+        if self.coming >> n:
+            self.ahead[n] -= 1
+            if not self.ahead[n]:
+                self.coming ^= 1 << n
+
     def place(self, n: int) -> tuple[int, int]:
+        self._take(n)
         fitting = self.rooms >> n
         if fitting:
             room = n + (fitting & -fitting).bit_length() - 1
@@ -122,7 +150,7 @@ class BestFit:
             if not self.open[room]:
                 self.rooms ^= 1 << room
         else:
-            room = next(c for c in self.by_cost if c >= n)
+            room = self.length_for(n)
             number, start = self.count, 0
             self.count += 1
         if room > n:
@@ -135,18 +163,25 @@ def pack(pieces: DataFrame, key: str = "doc_id", lengths: Sequence[int] = LENGTH
     """``pieces`` with ``sequence`` (id), ``start`` (place in it) and ``capacity``.
 
     Partitions are packed apart, so each may leave a few sequences partly filled.
+    ``pieces`` is written once, since it is counted before it is packed.
     """
-    pieces = pieces.drop("sequence", "start", "capacity")
+    spark = pieces.sparkSession
+    path = new_run_dir(spark, "pieces")
+    pieces.drop("sequence", "start", "capacity").write.parquet(path)
+    pieces = spark.read.parquet(path)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = pieces.groupBy("n_tokens").count().orderBy("n_tokens").collect()  # a row per length, up to the longest permitted one
+    share = np.diff(np.cumsum([r["count"] for r in counted]) // partitions, prepend=0).tolist()
+    ahead = {r["n_tokens"]: n for r, n in zip(counted, share, strict=True)}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, base = BestFit(lengths), TaskContext.get().partitionId() << 40
+        bins, base = BestFit(lengths, ahead), TaskContext.get().partitionId() << 40
         for batch in batches:
             placed = [bins.place(n) for n in batch["n_tokens"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([base + s for s, _ in placed], pa.int64()), pa.array([a for _, a in placed], pa.int32())],
                 names=[*batch.schema.names, "sequence", "start"])
 
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType(list(pieces.schema)).add("sequence", T.LongType()).add("start", T.IntegerType())
     placed = (pieces.repartition(partitions, F.xxhash64(key, "piece", "n_tokens"))
               .sortWithinPartitions(F.desc("n_tokens"), key, "piece").mapInArrow(place, schema))

@@ -50,6 +50,18 @@ def test_best_fit_takes_the_tightest_room():
     assert [bins.place(n) for n in (7, 6, 3, 4, 1)] == [(0, 0), (1, 0), (0, 7), (1, 6), (2, 0)]
 
 
+@pytest.mark.parametrize(("n", "ahead", "length"), [
+    (1500, {1500: 50}, 8192),  # five fill 7,500 of 8,192 places, two only 3,000 of 4,096
+    (1000, {1000: 40}, 4096),
+    (2040, {1500: 10}, 2048),  # with 1,500 more, 4,096 places would stay emptier
+    (1020, {700: 1}, 1024),
+    (1700, {}, 2048),
+    (900, {100: 1}, 1024),
+])
+def test_opened_length_costs_least_with_the_pieces_ahead(n, ahead, length):
+    assert packing.BestFit(packing.LENGTHS, ahead).length_for(n) == length
+
+
 def test_sequences_hold_every_piece_once(spark):
     rng = random.Random(2)
     rows = [(i // 2, " ".join(["w"] * rng.choice([0, 3, 40, 700, 3000, 9000, 17000])), "s", 7) for i in range(120)]
