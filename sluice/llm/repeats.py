@@ -89,16 +89,15 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[first].view(np.int64), mix(windows[first] + mix(windows[last] + sizes.astype(np.uint64))).view(np.int64), first, sizes
 
 
-def removed_spans(ranges: list[dict]) -> list[tuple[int, int]]:
-    """Maximal runs of bytes that the windows of the ranges (first, size) cover."""
-    out: list[tuple[int, int]] = []
-    for first, size in sorted((r["first"], r["size"]) for r in ranges):
-        end = first + size - 1 + DEPTH
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], end))
-        else:
-            out.append((first, end))
-    return out
+def removed_spans(first: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal runs of bytes that the windows of the ranges cover, each ``size`` windows from ``first`` on."""
+    if not len(first):
+        return []
+    order = np.argsort(first)
+    starts = first[order].astype(np.int64)
+    ends = np.maximum.accumulate(starts + size[order] - 1 + DEPTH)
+    apart = starts[1:] > ends[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist(), strict=True))
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
@@ -113,12 +112,15 @@ def _write(df: DataFrame, name: str) -> DataFrame:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
-    """The small columns and the bytes of every row."""
+    """The small columns and the bytes of every row; ``ranges`` becomes two arrays, first and size."""
     for batch in batches:
         at = batch.schema.get_field_index("text")
         for i in range(batch.num_rows):
             text = batch.column(at)[i].as_buffer()
-            row = {n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != "text"}
+            row = {n: batch[n][i].as_py() for n in batch.schema.names if n not in ("text", "ranges")}
+            if "ranges" in batch.schema.names:
+                held = batch["ranges"][i].values
+                row["ranges"] = [x.to_numpy() for x in held.flatten()] if held else [np.zeros(0, np.int32)] * 2
             yield row, np.frombuffer(text, np.uint8) if text else np.zeros(0, np.uint8)
 
 
@@ -134,7 +136,9 @@ def _find_runs(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Rec
 
 def _open_runs(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
     for row, data in _texts(batches):
-        places = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["size"], dtype=np.int32) for r in row["ranges"]]))
+        first, size = row["ranges"]
+        before = np.cumsum(size, dtype=np.int64) - size
+        places = np.unique(np.repeat(first - before, size) + np.arange(size.sum())).astype(np.int32)
         for start in range(0, len(data) - DEPTH + 1, block):
             at = places[slice(*np.searchsorted(places, [start, start + block]))]
             if len(at):
@@ -147,7 +151,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for row, data in _texts(iter([batch])):
-            spans = removed_spans(row["ranges"] or [])
+            spans = removed_spans(*row["ranges"])
             kept, at = sha256(), 0
             for start, end in spans:
                 kept.update(data[at:start])
