@@ -18,10 +18,12 @@ an empty table gives an empty file; other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,12 @@ SEGMENT_SCHEMA = ("part int, segment int, start_in_part bigint, n_tokens bigint,
                   "doc_ids array<bigint>, lengths array<bigint>, codes binary")
 #: A letter followed by ASCII punctuation other than an apostrophe always lies on a token border.
 WORD_BORDER = r"([a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
+#: Words of lower-case letters alone, which no normalisation changes and no tokenizer pattern cuts.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 #: A remembered word takes some 200 bytes.
 CACHED_WORDS = 200_000
+#: A call of the tokenizer costs more than a short word, so plain words are encoded this many at a time.
+WORDS_PER_CALL = 64
 
 
 class DirectCodes:
@@ -111,10 +117,29 @@ class CorpusEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # whether an id marks the end of a word
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)] if self.ends_word.any() else []
+        alone = [w for w in words if not PLAIN_WORD.fullmatch(w)] if plain else words
+        lines = [plain[i:i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
+        for line, ids in zip(lines, self._encode_all([" ".join(line) for line in lines]), strict=True):
+            coded = np.array(ids, dtype=np.uint32)
+            ends = 4 * (np.flatnonzero(self.ends_word[coded]) + 1)
+            if len(ends) == len(line):
+                held = coded.tobytes()
+                self.known.update(zip(line, (held[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
+            else:  # the tokenizer has no id for the end of some word
+                alone = alone + line
+        self.known.update(zip(alone, (array("I", ids).tobytes() for ids in self._encode_all(alone)), strict=True))
+
     def _words(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The ids of each distinct word, the number of the word at every place, and the places where texts begin and end."""
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), WORD_BORDER, r"\1 \2"))
@@ -122,8 +147,7 @@ class CorpusEncoder:
         words = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode_all(new)), strict=True))
+        self._learn([w for w in words if w not in self.known])
         borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         return [self.known[w] for w in words], coded.indices.to_numpy(), borders
 

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import token_file
@@ -48,6 +49,19 @@ def test_file_equals_encoding_each_text_whole(spark, vocabulary):
     assert not any(left.values())
 
 
+def test_new_words_share_calls_of_the_tokenizer(vocabulary):
+    words = [a + b + c for a in "abcdefghij" for b in ("é", "xyz", "ß") for c in ("", "ing", "qqq", "1", "'s")]
+    encoder, texts = token_file.CorpusEncoder(vocabulary), []
+    one_by_one = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    encode = encoder._encode_all
+    encoder._encode_all = lambda strings: texts.extend(strings) or encode(strings)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(words))] == one_by_one
+    assert len(texts) == 62  # 60 words with a digit or an apostrophe, and 90 plain ones in two lines
+    encoder.known.clear()
+    encoder.ends_word[[ids[-1] for ids in one_by_one[:5]]] = False  # as if these words had no end
+    assert [ids.tolist() for ids in encoder.encode(pa.array(words))] == one_by_one
+
+
 def test_empty_table(spark, vocabulary):
     path = new_run_dir(spark, "tokens")
     token_file.write_token_file(spark.createDataFrame([], "doc_id long, text string"), path, vocabulary, 2)
