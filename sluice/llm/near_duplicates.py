@@ -10,10 +10,14 @@ Before their full sets are read, candidates must be alike in size and in the las
 768 coordinates. Most pairs below a similarity of 0.65 drop out there, and a pair at 0.75
 stays but for 1 in 30,000.
 
-Documents with equal sets are merged first. Candidates are then compared in two rounds:
-every member of a bucket with the smallest one, and after that only the pairs of a bucket
-that are not connected yet. A large group of near copies thus costs a comparison per
-member, and no pair of different documents that share a key goes unchecked.
+Documents with equal sets are merged first. Then every member of a bucket is compared with
+the smallest id in it, which joins large groups of near copies at one comparison per member.
+Components that still share a bucket are compared by members of the smaller one with the
+centre of the larger one, the member that shares most buckets with the others. A document
+that is not linked with the centre can only be linked with two kinds of members: those that
+share a shingle with it that the centre lacks, and smaller ones that have enough in common
+with the centre. Only these are compared, so a large group costs its neighbours few
+comparisons, and no link is lost.
 
 Defined cases: texts without words have no shingles and no links; rows without an id are
 kept and linked with nothing; rows that share an id are each judged by their own text; an
@@ -125,17 +129,71 @@ def _alike(a: str, b: str):
     return (100 * F.least(x, y) >= PERCENT * F.greatest(x, y)) & (unlike <= MOST_UNLIKE)
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of (doc_id, text) rows whose full shingle sets are similar enough."""
-    pairs = _write(pairs.distinct(), "near-pairs")
+def _sets_of(named: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``named``."""
     # The named documents grow with the corpus, so they are never broadcast.
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _write(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>"), "near-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    either = F.size("a_set") + F.size("b_set") - F.col("common")
-    return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-            .where(100 * F.col("common") >= PERCENT * either).select("a", "b").distinct())
+    return _write(docs.join(named.distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>"), "near-sets")
+
+
+def _needed(x, y):
+    """How many shingles two sets of these sizes must have in common to be linked."""
+    return F.ceil(PERCENT * (x + y) / (100 + PERCENT))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with both sets, their sizes, and the number of shingles they have in common."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"), F.size("shingles").alias(f"{name}_size"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("a_set", "b_set")))
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    return _with_sets(pairs, sets).where(F.col("common") >= _needed(F.col("a_size"), F.col("b_size"))).select("a", "b").distinct()
+
+
+def _centres(keyed: DataFrame) -> DataFrame:
+    """Per component its number of members and the one that shares most buckets with the others."""
+    shared = keyed.join(keyed.groupBy("component", "key").agg(F.count("*").alias("shared")), ["component", "key"])
+    return (shared.groupBy("component", "doc_id").agg(F.sum("shared").alias("shared")).groupBy("component")
+            .agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("shared", "doc_id")).alias("centre")))
+
+
+def links_between(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect components, given documents with their component, band keys, size and bits."""
+    short = apart.select("doc_id", "n_shingles", *BITS)
+    keyed = apart.withColumn("key", F.explode("keys")).drop("keys")
+    centres = _write(_centres(keyed.select("component", "doc_id", "key")), "near-centres")
+    sized = keyed.join(centres.select("component", "n"), "component")
+    # The largest component of a bucket is only ever the other side, so its members are left out here.
+    largest = sized.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"))
+    a = sized.join(largest, "key").where(F.struct("n", "component") < F.col("largest")).alias("a")
+    c = (keyed.select("key", "component").distinct().join(centres, "component")
+         .join(short.withColumnRenamed("doc_id", "centre"), "centre").alias("c"))
+    smaller = F.struct("a.n", "a.component") < F.struct("c.n", "c.component")
+    outside = _write(a.join(c, (F.col("a.key") == F.col("c.key")) & smaller & ((F.col("c.n") > 1) | _alike("a", "c")))
+                     .select(F.col("a.doc_id").alias("a"), F.col("c.centre").alias("b")).distinct(), "near-outside")
+    members = (apart.join(centres.select("component", F.col("centre").alias("b")), "component")
+               .join(outside.select("b").distinct(), "b").select(F.col("doc_id").alias("a"), "b").distinct())
+    sets = _sets_of(outside.union(members).select(F.col("a").alias("doc_id")), docs)
+
+    extra = F.array_except("a_set", "b_set").alias("extra")
+    theirs, ours = (_write(_with_sets(pairs, sets).select("a", F.col("b").alias("centre"), "a_size", "b_size", "common", extra), "near-compared")
+                    for pairs in (outside, members.where("a != b")))
+    linked = F.col("common") >= _needed(F.col("a_size"), F.col("b_size"))
+    links, theirs = theirs.where(linked).select("a", F.col("centre").alias("b")), theirs.where(~linked)
+    ours = ours.withColumnsRenamed({"a": "b", "a_size": "size", "b_size": "centre_size", "common": "held"})
+    # A link needs PERCENT of a document's shingles, so one shared extra is among as many as may be missing and one more.
+    some = F.slice("extra", F.lit(1), (F.col("a_size") - F.ceil(PERCENT * F.col("a_size") / 100) + 1).cast("int"))
+    sharing = (theirs.select("a", "centre", F.explode(some).alias("shingle"))
+               .join(ours.select("b", "centre", F.explode("extra").alias("shingle")), ["centre", "shingle"]).select("a", "b"))
+    # Without a shared extra, two documents have no more in common than either has with the centre.
+    kinds = ours.where("size < centre_size").select("centre", "size", "held").distinct()
+    within = (theirs.join(kinds, "centre").where(F.least("common", "held") >= _needed(F.col("a_size"), F.col("size")))
+              .select("a", "centre", "size", "held").join(ours, ["centre", "size", "held"]).select("a", "b"))
+    pairs = (sharing.union(within).distinct()
+             .join(short.alias("x"), F.col("a") == F.col("x.doc_id")).join(short.alias("y"), F.col("b") == F.col("y.doc_id"))
+             .where(_alike("x", "y")).select("a", "b"))
+    return links.union(verified(_write(pairs, "near-pairs"), sets))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,18 +211,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     short = full.join(same, ["doc_id", "set_a", "set_b"], "left_semi").select("doc_id", "n_shingles", *BITS)
     stars = (buckets.where("hub < doc_id").select("hub", F.col("doc_id").alias("other")).distinct()
              .join(short.alias("a"), F.col("hub") == F.col("a.doc_id")).join(short.alias("b"), F.col("other") == F.col("b.doc_id")))
-    links = verified(stars.where(_alike("a", "b")).select(F.col("hub").alias("a"), F.col("other").alias("b")), docs)
+    stars = _write(stars.where(_alike("a", "b")).select(F.col("hub").alias("a"), F.col("other").alias("b")), "near-pairs")
+    links = verified(stars, _sets_of(stars.select("a").union(stars.select("b")).toDF("doc_id"), docs))
     groups = _write(connected_components(links), "near-groups")
     labelled = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    # Pairs between components share only mixed buckets, so each pair is made in the first of these alone.
     apart = _write(labelled.join(mixed, "key", "left_semi").groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys"))
-                   .join(short, "doc_id"), "near-apart").withColumn("key", F.explode("keys"))
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-                  & _alike("a", "b") & (F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))))
-    more = verified(rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), docs)
+                   .join(short, "doc_id"), "near-apart")
+    more = links_between(apart, docs)
     found = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_set = same.join(found, F.col("doc_id") == F.col("node"), "left").select(

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from sluice.llm import near_duplicates as nd
 from sluice.llm.components import connected_components
 from sluice.llm.near_duplicates import near_duplicates
 
@@ -60,3 +61,31 @@ def test_missing_and_repeated_ids(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(docs).collect())
     assert got == [(0, 0, True), (5, 5, True), (5, 5, True), (7, 5, False), (7, 7, True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_neighbours_of_a_large_group_are_not_compared_with_each_member(spark, monkeypatch, seed):
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(words, n):
+        words = list(words)
+        for at in rng.sample(range(len(words) // 8), n):  # places so far apart that each costs five shingles
+            words[8 * at + 4] = f"x{rng.randrange(40)}"
+        return words[:len(words) - rng.choice([0, 0, 0, 6])]
+
+    texts = [edited(base, rng.choice([0, 1, 1, 2])) for _ in range(80)] + [edited(base, rng.choice([5, 5, 6])) for _ in range(60)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    compared, write = [], nd._write
+
+    def counted(df, name):
+        out = write(df, name)
+        if name in ("near-pairs", "near-compared"):
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(nd, "_write", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+    assert sum(compared) < 10 * len(rows)
