telemetry_ingest: read a batch's new readings once and find unlocalised ones without a shuffle

Symptom: every batch read its stored readings back twice, parsed its messages twice once there was history, and shuffled all readings to find the few without a local time.
Evidence: for 150,000 messages 3,502,592 rows were read and 155 MB shuffled; the anti-join of all registered readings with all localised ones took 92 MB of that.
Fix: new readings are kept for the batch and serve all sinks; readings without a local date are found with the broadcast calendar, and only tokens registered more than once are compared further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 680 s, shuffle 1.70 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.65 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2721 -> 2056 s, shuffle 10.61 -> 5.59 GB, spill 0.24 -> 0.26 GB, read 34.93 -> 34.85 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 686 -> 826 s, shuffle 1.70 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.epoch import (utc_timestamp, instant_date, utc_date_text, utc_hour_key, utc_hour_text,
+from sluice.functions.epoch import (utc_timestamp, instant_date, utc_date, utc_date_text, utc_hour_key, utc_hour_text,
                                     utc_year_text, whole_seconds)
 from sluice.functions.messages import malformed_reason, parse_payload, well_formed_object
 from sluice.functions.text import double_text
@@ -106,6 +106,21 @@ def route(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return active, inactive
 
 
+def _years(calendar: DataFrame) -> DataFrame:
+    return F.broadcast(calendar.select(F.col("year").alias("cal_year"), "dst_start_ts", "dst_end_ts"))
+
+
+def _in_year():
+    return F.col("utc_year").try_cast("int") == F.col("cal_year")
+
+
+def _local_epoch():
+    """Epoch in local time of a reading joined with its calendar year."""
+    in_dst = (F.col("unix_ts") >= F.col("dst_start_ts")) & (F.col("unix_ts") <= F.col("dst_end_ts"))
+    offset = F.when(in_dst, F.col("dst_offset")).otherwise(F.col("gmt_offset"))
+    return (F.col("unix_ts") + offset * F.lit(3600.0)).try_cast("bigint")
+
+
 def localize(active: DataFrame, calendar: DataFrame, carry=()) -> DataFrame:
     """Local time of each active reading from the device's offsets.
 
@@ -113,20 +128,21 @@ def localize(active: DataFrame, calendar: DataFrame, carry=()) -> DataFrame:
     the year's [start, end]; offsets are hours and may be fractional. Readings
     whose UTC year is not in the calendar are dropped by the inner join.
     """
-    cal = F.broadcast(calendar.select(F.col("year").alias("cal_year"), "dst_start_ts", "dst_end_ts"))
-    joined = active.join(cal, F.col("utc_year").try_cast("int") == F.col("cal_year"), "inner")
-    in_dst = (F.col("unix_ts") >= F.col("dst_start_ts")) & (F.col("unix_ts") <= F.col("dst_end_ts"))
-    offset = F.when(in_dst, F.col("dst_offset")).otherwise(F.col("gmt_offset"))
-    local_epoch = (F.col("unix_ts") + offset * F.lit(3600.0)).try_cast("bigint")
-    return joined.select(
+    return active.join(_years(calendar), _in_year(), "inner").select(
         *carry, "device_id", "account_id", "device_token", "unix_ts", *MEASURES,
-        local_epoch.alias("local_epoch")) \
+        _local_epoch().alias("local_epoch")) \
         .select("*",
                 utc_timestamp("local_epoch").alias("local_ts"),
                 utc_date_text("local_epoch").alias("local_date"),
                 utc_hour_text("local_epoch").alias("local_hour"))
 
 
+def without_local_date(enriched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The enriched readings that ``route`` and ``localize`` leave without a local date."""
+    dated = (F.col("active_flag") == 1) & utc_date(_local_epoch()).isNotNull()
+    return enriched.join(_years(calendar), _in_year() & dated, "left_anti")
+
+
 def latest_reading(local: DataFrame) -> DataFrame:
     """Every reading at the greatest epoch of its (device, account); ties kept."""
     newest_first = Window.partitionBy("device_id", "account_id").orderBy(F.col("unix_ts").desc())

@@ -31,12 +31,10 @@ or readers look up, so a batch costs the same after a year as on the first day.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.relational import join_dimension
 from sluice.operators.state import BatchStore, Compacted, not_seen_before, seen_in_partitions, upsert_keep_ties
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
@@ -67,13 +65,17 @@ def reading_day():
     return F.when(F.col("unix_ts") <= LAST_EPOCH, F.floor(F.col("unix_ts") / F.lit(86400)).cast("bigint"))
 
 
-def new_readings(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Distinct readings of the batch not already merged by an earlier batch.
+def new_readings(store: BatchStore, batch: DataFrame, batch_id: int, keep=lambda rows: rows) -> DataFrame:
+    """Distinct readings of the batch, with their days, not already merged by an earlier batch.
 
-    Only the stored days the batch's readings fall on are read back."""
-    fresh = tm.readings(batch)
-    seen = seen_in_partitions(store, "readings", batch_id, fresh, "reading_day", reading_day())
-    return not_seen_before(fresh, seen, tm.READING_COLUMNS).withColumn("reading_day", reading_day())
+    Only the stored days the batch's readings fall on are read back. ``keep`` persists the
+    parsed readings, which are then needed twice: for their days and for the comparison."""
+    found = tm.readings(batch).withColumn("reading_day", reading_day())
+    if store.committed("readings") is None:
+        return found
+    found = keep(found)
+    seen = seen_in_partitions(store, "readings", batch_id, found, "reading_day", F.col("reading_day"))
+    return not_seen_before(found, seen, tm.READING_COLUMNS)
 
 
 def partial_totals(local: DataFrame) -> DataFrame:
@@ -108,54 +110,63 @@ def touched_hours(partials: DataFrame) -> DataFrame:
 
 def _write_touched_hours(store: BatchStore, batch_id: int, attempt: str) -> None:
     """The hours a batch touched, with their averages after it."""
-    mine = store.read_attempt("partials", batch_id, attempt)
-    # Only the local dates this batch touched can change; the dates of one
-    # batch are few, and stored partials are clustered by date.
-    dates = [r[0] for r in mine.select("local_date").distinct().collect()]
-    earlier = store.read("partials", before=batch_id)
+    mine = store.read_attempt("partials", batch_id, attempt).dropna(subset=list(PARTIAL_KEY))
+    history, earlier = mine, store.read("partials", before=batch_id)
     if earlier is not None:
+        # Only the local dates this batch touched can change; the dates of one
+        # batch are few, and stored partials are clustered by date.
+        dates = [r[0] for r in mine.select("local_date").distinct().collect()]
         earlier = earlier.where(F.col("local_date").isin(dates)).drop("batch_id")
-    history = mine if earlier is None else earlier.unionByName(mine)
-    merged = merge_partials(history.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi"))
-    store.write("emitted", merged, batch_id, attempt)
-
-
-def _write_other_sinks(store: BatchStore, batch: DataFrame, batch_id: int, attempt: str,
-                       fresh: DataFrame, enriched: DataFrame, local: DataFrame) -> None:
-    """Quarantine, archive, unlocalised readings, latest readings and (last)
-    the offsets of one batch attempt."""
-    store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
-    store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
-    # Measures can be NULL, and a reading without a local date was not localised.
-    key, done = ("device_id", *tm.READING_COLUMNS), local.where(F.col("local_date").isNotNull()).alias("done")
-    same = reduce(and_, (F.col(f"e.{c}").eqNullSafe(F.col(f"done.{c}")) for c in key))
-    unlocalised = enriched.alias("e").join(done, same, "left_anti") \
-        .select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
-    store.write("unlocalised", unlocalised, batch_id, attempt)
-    store.write("latest", tm.latest_reading(local), batch_id, attempt)
-    store.write("offsets", offset_ranges(batch), batch_id, attempt)
+        history = earlier.join(mine.select(*PARTIAL_KEY), list(PARTIAL_KEY), "left_semi").unionByName(mine)
+    store.write("emitted", merge_partials(history), batch_id, attempt)
+
+
+def unlocalised_readings(enriched: DataFrame, local: DataFrame, registry: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Registered readings that produced no local time, measures compared with NULLs equal."""
+    rows = tm.without_local_date(enriched, calendar).alias("rows")
+    # Where a token is registered more than once, another of its rows can have localised the reading.
+    repeated = registry.groupBy("device_token").count().where("count > 1 AND device_token IS NOT NULL").select("device_token")
+    if not repeated.isEmpty():
+        done = join_dimension(local.where(F.col("local_date").isNotNull()), repeated, "device_token", "left_semi").alias("done")
+        same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"done.{c}")) for c in ("device_id", *tm.READING_COLUMNS)]
+        rows = rows.join(done, same, "left_anti")
+    return rows.select("device_token", "device_id", "unix_ts", *tm.MEASURES, "utc_date", "utc_year")
 
 
 def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int,
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
     """Merge one batch of raw messages into the store, as one committed attempt."""
     attempt = store.new_attempt()
-    store.write("readings", new_readings(store, batch, batch_id), batch_id, attempt, sort_by=("reading_day",))
-    fresh = store.read_attempt("readings", batch_id, attempt).select(*tm.READING_COLUMNS)
-    enriched = tm.enrich(fresh, registry)
-    active, _ = tm.route(enriched)
-    local = tm.localize(active, calendar)
-    if all_sinks:  # several sinks below reuse these; keep them for this batch only
-        enriched, local = enriched.persist(), local.persist()
+    kept = []  # what several steps below use, for this batch only
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist())
+        return kept[-1]
+
     try:
+        new = new_readings(store, batch, batch_id, keep)
+        if all_sinks:
+            new = keep(new)
+        store.write("readings", new, batch_id, attempt, sort_by=("reading_day",))
+        if not all_sinks:  # one more use, for which the stored rows cost less than keeping them
+            new = store.read_attempt("readings", batch_id, attempt)
+        fresh = new.select(*tm.READING_COLUMNS)
+        enriched = tm.enrich(fresh, registry).drop("utc_hour")
+        if all_sinks:
+            enriched = keep(enriched)
+        active, _ = tm.route(enriched)
+        local = tm.localize(active, calendar)
         store.write("partials", partial_totals(local), batch_id, attempt, sort_by=("local_date",))
         _write_touched_hours(store, batch_id, attempt)
         if all_sinks:
-            _write_other_sinks(store, batch, batch_id, attempt, fresh, enriched, local)
+            store.write("quarantine", tm.quarantine(batch), batch_id, attempt)
+            store.write("archive", tm.raw_archive(fresh), batch_id, attempt)
+            store.write("unlocalised", unlocalised_readings(enriched, local, registry, calendar), batch_id, attempt)
+            store.write("latest", tm.latest_reading(local), batch_id, attempt)
+            store.write("offsets", offset_ranges(batch), batch_id, attempt)  # last of the outputs
     finally:
-        if all_sinks:
-            local.unpersist()
-            enriched.unpersist()
+        for rows in kept:
+            rows.unpersist()
     store.commit(batch_id, attempt)
 
 

@@ -89,3 +89,42 @@ def test_streaming_ingest_many_batches_and_restart(spark, sf0001):
     assert state.read("quarantine").count() == tm.quarantine(feed).count()
     latest = st.latest_table(spark, state).drop("local_ts")
     assert_same(latest, tm.latest_reading(tm.localised(spark, sf0001)).drop("local_ts").toPandas())
+
+
+def test_unlocalised_readings_are_those_without_a_localised_equal(spark):
+    readings = spark.createDataFrame(
+        [(token, at, particles, None, 40.0) for token in ("once", "off", "twice", "other-id", "no-id", "no-offset", "unknown")
+         for at in (1735689600, 1750000000, 1900000000, None) for particles in (1.5, None)],
+        "device_token string, unix_ts bigint, particles double, temperature double, humidity double")
+    registry = spark.createDataFrame(
+        [("once", 1, 1), ("off", 2, 0), ("twice", 3, 1), ("twice", 3, 0), ("other-id", 4, 1), ("other-id", 5, None),
+         ("no-id", None, 1), ("no-id", None, 0), ("no-offset", 6, 1), (None, 7, 1), (None, 7, 1)],
+        "device_token string, device_id bigint, active_flag int") \
+        .selectExpr("*", "7L AS account_id", "IF(device_id = 6, NULL, -5.0D) AS gmt_offset", "-4.0D AS dst_offset")
+    calendar = spark.createDataFrame([(2025, 1741503600, 1762063200), (2025, 1741503600, 1762063200)],
+                                     "year int, dst_start_ts bigint, dst_end_ts bigint")
+    enriched = tm.enrich(readings, registry)
+    local = tm.localize(tm.route(enriched)[0], calendar)
+    key = ("device_id", *tm.READING_COLUMNS)
+    done = {tuple(r[c] for c in key) for r in local.where("local_date IS NOT NULL").collect()}
+    expected = sorted(str(tuple(r[c] for c in key)) for r in enriched.collect() if tuple(r[c] for c in key) not in done)
+    got = st.unlocalised_readings(enriched, local, registry, calendar).collect()
+    assert len(expected) > 20 and sorted(str(tuple(r[c] for c in key)) for r in got) == expected
+
+
+def test_unlocalised_readings_need_no_shuffle_where_tokens_are_registered_once(spark, sf0001):
+    registry, calendar = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("air_devices", "dst_calendar"))
+    enriched = tm.enrich(tm.readings(spark.read.parquet(f"{sf0001}/air_feed.parquet"), distinct=False), registry)
+    local = tm.localize(tm.route(enriched)[0], calendar)
+    plan = st.unlocalised_readings(enriched, local, registry, calendar)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_a_batch_reads_its_readings_once(spark, sf0001, monkeypatch):
+    store = st.air_store(spark, tempfile.mkdtemp(prefix="air-once-"))
+    read = []
+    monkeypatch.setattr(store, "read_attempt", lambda table, *at: read.append(table) or type(store).read_attempt(store, table, *at))
+    feed, registry, calendar = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("air_feed", "air_devices", "dst_calendar"))
+    st.merge_air_batch(spark, store, feed, 0, registry, calendar)
+    assert read == ["partials"]
+    assert store.read("archive").count() == store.read("readings").count() == tm.readings(feed).count()
