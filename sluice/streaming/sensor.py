@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.epoch import instant_date, utc_date
-from sluice.operators.state import BatchStore, Compacted, not_seen_before, seen_in_partitions, upsert_newest
+from sluice.operators.state import BatchStore, Compacted, kept_rows, not_seen_before, seen_in_partitions, upsert_newest
 from sluice.plans import sensor as sn
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -47,8 +47,8 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
 def process_sensor_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, batch_id: int,
                          processing_date: datetime.date) -> None:
     attempt = store.new_attempt()
-    triaged = sn.triage(batch).persist()
-    try:
+    with kept_rows() as keep:
+        triaged = keep(sn.triage(batch))
         bad = triaged.where(F.col("status") != sn.VALID) \
             .select("kafka_partition", "msg_offset", "msg_value", "status",
                     instant_date("ingest_ts").alias("ingest_date"))
@@ -58,21 +58,18 @@ def process_sensor_batch(spark: SparkSession, store: BatchStore, batch: DataFram
                     valid.select("topic", "kafka_partition", "msg_offset", "msg_key", "msg_value", "ingest_ts"),
                     batch_id, attempt, fmt="json")
         rows = sn.reading_rows(valid)
-        firsts = rows.groupBy(*sn.READING_KEY).agg(F.min("ingest_ts").alias("ingest_ts"))
+        firsts = keep(rows.groupBy(*sn.READING_KEY).agg(F.min("ingest_ts").alias("ingest_ts")))
         seen = seen_in_partitions(store, "readings_by_event_date", batch_id, firsts,
                                   "reading_date", utc_date("reading_epoch"))
-        store.write("new_readings", not_seen_before(firsts, seen, sn.READING_KEY), batch_id, attempt)
-        new = store.read_attempt("new_readings", batch_id, attempt)
+        new = firsts if seen is None else keep(not_seen_before(firsts, seen, sn.READING_KEY))
         timed = sn.with_reading_time(new, instant_date("ingest_ts").alias("ingest_date"))
         store.write("readings_by_event_date", timed.drop("ingest_date"), batch_id, attempt,
                     extra_partitions=("reading_date",))
         store.write("readings_by_ingest_date", timed, batch_id, attempt, extra_partitions=("ingest_date",))
         store.write("battery", sn.newest_battery(valid), batch_id, attempt)
-        store.write("offsets", offset_ranges(batch), batch_id, attempt)
+        store.write("offsets", offset_ranges(triaged), batch_id, attempt)
         store.commit(batch_id, attempt)
         store.compact()
-    finally:
-        triaged.unpersist()
 
 
 def sensor_ingest_job(spark: SparkSession, root: str, state_dir: str | None = None,

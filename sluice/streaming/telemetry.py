@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.relational import join_dimension
-from sluice.operators.state import BatchStore, Compacted, not_seen_before, seen_in_partitions, upsert_keep_ties
+from sluice.operators.state import BatchStore, Compacted, kept_rows, not_seen_before, seen_in_partitions, upsert_keep_ties
 from sluice.plans import telemetry as tm
 from sluice.session import new_run_dir
 from sluice.sources.streams import table_stream
@@ -137,13 +137,7 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
                     registry: DataFrame, calendar: DataFrame, all_sinks: bool = True) -> None:
     """Merge one batch of raw messages into the store, as one committed attempt."""
     attempt = store.new_attempt()
-    kept = []  # what several steps below use, for this batch only
-
-    def keep(rows: DataFrame) -> DataFrame:
-        kept.append(rows.persist())
-        return kept[-1]
-
-    try:
+    with kept_rows() as keep:
         new = new_readings(store, batch, batch_id, keep)
         if all_sinks:
             new = keep(new)
@@ -164,9 +158,6 @@ def merge_air_batch(spark: SparkSession, store: BatchStore, batch: DataFrame, ba
             store.write("unlocalised", unlocalised_readings(enriched, local, registry, calendar), batch_id, attempt)
             store.write("latest", tm.latest_reading(local), batch_id, attempt)
             store.write("offsets", offset_ranges(batch), batch_id, attempt)  # last of the outputs
-    finally:
-        for rows in kept:
-            rows.unpersist()
     store.commit(batch_id, attempt)
 
 
