@@ -1,16 +1,17 @@
 """Find the fixed phrases of every language in a corpus, by merging stripes.
 
-A stripe belongs to a prefix of words and counts the words that follow it. Tasks count
-stripes over slices of text, and stripes of one prefix are merged element by element. The
-merged stripes answer all questions: an element is the frequency of a longer phrase, the
-element that holds the prefix itself is its total, and the largest element around a phrase
-tells whether it is only part of a longer one.
-
-Prefixes grow by a word per pass. A phrase can be frequent only if it is so without its
+A stripe belongs to a word and counts the words, or runs of words, that follow it. Tasks
+count stripes over slices of text, and stripes of one word are merged element by element.
+The merged stripes answer all questions: an element is the frequency of a phrase, the stripe
+of no word holds the frequencies of words and their total, and the largest element around a
+phrase tells whether it is only part of a longer one.
+
+What follows grows by a word per pass; as a stripe's word stays one word, longer phrases
+travel in few rows. A phrase can be frequent only if it is so without its
 first and without its last word, so a pass counts only phrases whose parts were frequent.
 Tasks learn these from a bit map of fixed size: a chance match costs time, never a result.
-Stripes of busy prefixes, at most ``BUSY`` of them, are split by the following word, so that
-no task gets one whole.
+Stripes of busy words, at most ``BUSY`` of them, are split by the last word that follows, so
+that no task gets one whole.
 
 Phrases never cross punctuation or lines.
 
@@ -68,10 +69,10 @@ def _words(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def stripes(lang: str, texts: list[str], length: int, frequent: np.ndarray | None, busy: np.ndarray) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``length`` - 1 words in ``texts``.
+    """The stripes of all phrases of ``length`` words in ``texts``.
 
     ``frequent`` marks the hashes of phrases one word shorter that are frequent enough, and
-    ``busy`` holds those of prefixes whose stripes are split.
+    ``busy`` holds those of words whose stripes are split.
     """
     words, at, border = _words(texts)
     hashes = word_hashes(words)[0]
@@ -87,23 +88,23 @@ def stripes(lang: str, texts: list[str], length: int, frequent: np.ndarray | Non
             index = shorter % np.uint64(64 * len(frequent))
             places = places[(frequent[index >> np.uint64(6)] >> (index & np.uint64(63)) & np.uint64(1)).astype(bool)]
 
-    number = np.zeros(len(places), np.int64)
-    for k in range(length - 1):
-        _, number = np.unique(number * len(words) + at[places + k], return_inverse=True)
-    _, example = np.unique(number, return_index=True)
-    prefix = reduce(_extend, (hashes[at[places[example] + k]] for k in range(length - 1)), np.repeat(start, len(example)))
-    split = np.isin(prefix, busy) | (length == 1)
-    splits = np.where(split[number], hashes[at[places + length - 1]] % np.uint64(SPLITS), 0).astype(np.int64)
-    keys, counts = np.unique((number * SPLITS + splits) * len(words) + at[places + length - 1], return_counts=True)
-    rows, following = np.divmod(keys, max(len(words), 1))
+    word = words.cast(pa.string())
+    prefix = at[places] if length > 1 else np.zeros(len(places), np.int64)
+    rest, following = at[places + min(length - 1, 1)], word  # a single word follows the empty prefix
+    for k in range(2, length):
+        pairs, rest = np.unique(rest * len(words) + at[places + k], return_inverse=True)
+        shorter, last = np.divmod(pairs, max(len(words), 1))
+        following = pc.binary_join_element_wise(following.take(pa.array(shorter)), word.take(pa.array(last)), " ")
+    split = np.isin(_extend(start, hashes), busy)[prefix] if length > 1 else np.ones(len(places), bool)
+    splits = np.where(split, hashes[at[places + length - 1]] % np.uint64(SPLITS), 0).astype(np.int64)
+    keys, counts = np.unique((prefix * SPLITS + splits) * max(len(following), 1) + rest, return_counts=True)
+    rows, elements = np.divmod(keys, max(len(following), 1))
     first = np.flatnonzero(np.diff(rows, prepend=-1))
     ends = pa.array(np.append(first, len(rows)), pa.int32())
-    shown = places[example[rows[first] // SPLITS]]
-    names = pa.array([""] * len(first), pa.string()) if length == 1 else pc.binary_join_element_wise(
-        *(words.take(pa.array(at[shown + k])).cast(pa.string()) for k in range(length - 1)), " ")
+    names = word.take(pa.array(rows[first] // SPLITS)) if length > 1 else pa.array([""] * len(first), pa.string())
     out = pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(first), pa.string()), names, pa.array(rows[first] % SPLITS, pa.int32()),
-         pa.ListArray.from_arrays(ends, words.take(pa.array(following)).cast(pa.string())), pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))],
+         pa.ListArray.from_arrays(ends, following.take(pa.array(elements))), pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))],
         names=["lang", "prefix", "split", "next", "n"])
     if length > 1:
         return out
@@ -156,17 +157,16 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """Frequent phrases of one to ``longest`` words: lang, phrase, words and n. The row with the phrase ``TOTAL`` counts all words."""
-    levels, frequent, busy, every = [], None, np.zeros(0, np.uint64), 0
+    levels, frequent, busy = [], None, np.zeros(0, np.uint64)
     for length in range(1, longest + 1):
         found = merged_stripes(docs, length, least, frequent, busy).select("lang", _phrase().alias("phrase"), F.lit(length).alias("words"), "n")
         levels.append(found)
         if length == 1:
             every = found.where(F.col("phrase") == TOTAL).agg(F.sum("n")).first()[0] or 0
+            # At most BUSY words can be this frequent.
+            busy = hashed(found.where((F.col("phrase") != TOTAL) & (F.col("n") * BUSY >= every))).toArrow()["hash"].to_numpy().view(np.uint64)
         if length < longest:
-            shorter = found.where(F.col("phrase") != TOTAL)
-            frequent = bit_map(shorter)
-            # Phrases of one length share all words, so at most BUSY of them can be this frequent.
-            busy = hashed(shorter.where(F.col("n") * BUSY >= every)).toArrow()["hash"].to_numpy().view(np.uint64)
+            frequent = bit_map(found.where(F.col("phrase") != TOTAL))
     return reduce(DataFrame.union, levels)
 
 

@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from sluice.llm import collocations
+from sluice.llm.text_hashes import word_hashes
 
 
 def brute_force(docs, least, per_language):
@@ -56,3 +59,12 @@ def test_split_stripes_and_a_full_bit_map_change_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_longer_phrases_travel_in_one_stripe_per_word():
+    texts = ["new york city", "new york times", "new jersey city", "new york city"]
+    new = collocations._extend(collocations._language("en"), word_hashes(pa.array(["new"]))[0])
+    for busy, size in ((new[:0], 1), (new, 2)):
+        found = collocations.stripes("en", texts, 3, None, busy).to_pylist()
+        assert len(found) == size and {r["prefix"] for r in found} == {"new"}
+        assert {k: n for r in found for k, n in zip(r["next"], r["n"])} == {"york city": 2, "york times": 1, "jersey city": 1}
